@@ -2,10 +2,11 @@
 
 ``row_number()`` over an unpartitioned window would pull every row into one
 task.  Here the order is a range-partitioned sort: Spark samples the sort keys,
-cuts them into ranges and sorts each range in its own task.  A hash of the whole
-row is added to the range key, so a single busy timestamp is still spread over
-several ranges; rows with equal ``datetime`` may take their places in any
-order, so this never changes the answer.  Positions are then the running count
+cuts them into ranges and sorts each range in its own task.  The remaining
+columns follow ``datetime`` in the sort key, so a single busy timestamp is still
+spread over several ranges, and rows with equal ``datetime`` take their places
+in one repeatable order (nulls first, NaN last); identical rows are
+interchangeable.  Positions are then the running count
 of the earlier ranges (one small row per range) plus the place inside the range.
 """
 
@@ -31,9 +32,9 @@ def number_by_time(df: DataFrame, name: str = "pos") -> DataFrame:
     ``datetime``.
     """
     columns = df.columns
+    ties = [c for c in columns if c != "datetime"]
     ranged = (
-        df.withColumn("_spread", F.xxhash64(*columns))
-        .orderBy("datetime", "_spread")
+        df.orderBy("datetime", *ties)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
     )
