@@ -48,27 +48,30 @@ def with_neighbour_diffs(candles: DataFrame, lag: bool = True, lead: bool = True
         "assetCode", *SERIES_ORDER, "date",
         _hour_bucket().alias("_bucket"), F.lit(0).alias("_halo"),
     )
-    edges = candles.groupBy("assetCode", _hour_bucket().alias("_bucket")).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last")
-    )
+    # One row per asset-hour: its first and last bar (a struct compares field by
+    # field, in series order), then each hour's neighbours' edge bars.
     by_hour = Window.partitionBy("assetCode").orderBy("_bucket")
-    edges = edges.select(
-        "assetCode", "_bucket",
-        F.lag("_last").over(by_hour).alias("_prev"),
-        F.lead("_first").over(by_hour).alias("_next"),
+    sides = []
+    if lag:
+        sides.append(F.struct(F.lit(-1).alias("tag"), F.col("_prev").alias("bar")))
+    if lead:
+        sides.append(F.struct(F.lit(1).alias("tag"), F.col("_next").alias("bar")))
+    halo = (
+        candles.groupBy("assetCode", _hour_bucket().alias("_bucket"))
+        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+        .select(
+            "assetCode", "_bucket",
+            F.lag("_last").over(by_hour).alias("_prev"),
+            F.lead("_first").over(by_hour).alias("_next"),
+        )
+        .select("assetCode", "_bucket", F.explode(F.array(*sides)).alias("_side"))
+        .where(F.col("_side.bar").isNotNull())
+        .select(
+            "assetCode", *[F.col(f"_side.bar.{c}").alias(c) for c in SERIES_ORDER],
+            F.lit(None).cast("date").alias("date"), "_bucket", F.col("_side.tag").alias("_halo"),
+        )
     )
-    halo = []
-    for side, tag in (("_prev", -1), ("_next", 1)):
-        if (side == "_prev" and lag) or (side == "_next" and lead):
-            halo.append(
-                edges.where(F.col(side).isNotNull()).select(
-                    "assetCode", *[F.col(f"{side}.{c}").alias(c) for c in SERIES_ORDER],
-                    F.lit(None).cast("date").alias("date"), "_bucket", F.lit(tag).alias("_halo"),
-                )
-            )
-    framed = rows
-    for part in halo:
-        framed = framed.unionByName(part)
+    framed = rows.unionByName(halo)
 
     w = Window.partitionBy("assetCode", "_bucket").orderBy(*SERIES_ORDER)
     extra = []
@@ -107,7 +110,10 @@ def diff_frame(candles: DataFrame) -> DataFrame:
     columns go, so an asset with m clean bars keeps max(m - 2, 0) rows and
     rows with a null ``assetCode`` never appear.  Repeats are kept.
     """
-    both = with_neighbour_diffs(candles, lag=True, lead=True)
+    # A null-code series can never keep a row, so it is not windowed at all
+    # (on a view, that skips its partition).
+    coded = candles.where(F.col("assetCode").isNotNull())
+    both = with_neighbour_diffs(coded, lag=True, lead=True)
     return drop_incomplete_rows(both.select(*DIFF_FRAME_COLUMNS))
 
 
