@@ -1,4 +1,4 @@
-"""Global time order across assets, with exact 1-based positions.
+"""Global orders (time across assets, assets by size) with exact 1-based positions.
 
 ``row_number()`` over an unpartitioned window would pull every row into one
 task.  Here the order is a range-partitioned sort: Spark samples the sort keys,
@@ -25,16 +25,16 @@ def sort_by_time(df: DataFrame) -> DataFrame:
     return df.orderBy("datetime")
 
 
-def number_by_time(df: DataFrame, name: str = "pos") -> DataFrame:
-    """Add ``name`` = each row's 1-based place in the ascending order of ``datetime``.
+def number_rows(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Add ``name`` = each row's 1-based place in the order of the ``order`` columns.
 
-    Positions run 1..n without gaps; a smaller position never has a later
-    ``datetime``.
+    ``order`` takes column names or sort expressions (``F.desc(...)``); the
+    positions run 1..n without gaps.  Rows equal on every sort key get
+    adjacent places in some order.
     """
     columns = df.columns
-    ties = [c for c in columns if c != "datetime"]
     ranged = (
-        df.orderBy("datetime", *ties)
+        df.orderBy(*order)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS)))
     )
@@ -49,3 +49,13 @@ def number_by_time(df: DataFrame, name: str = "pos") -> DataFrame:
         ranged.join(F.broadcast(offsets), "_range")
         .select(*columns, (F.col("_offset") + F.col("_local") + 1).alias(name))
     )
+
+
+def number_by_time(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add ``name`` = each row's 1-based place in the ascending order of ``datetime``.
+
+    Positions run 1..n without gaps; a smaller position never has a later
+    ``datetime``.
+    """
+    ties = [c for c in df.columns if c != "datetime"]
+    return number_rows(df, ["datetime", *ties], name)
