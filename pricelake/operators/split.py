@@ -9,8 +9,8 @@ A global ``orderBy(...).limit(k)`` would move all k rows through one task.
 Instead the cut is located with two small histograms (rows per day, then rows
 per timestamp inside the cut day), both aggregated by Spark; every row before
 the cut timestamp trains and every row after it is held out, by plain filters.
-Only the rows sharing the cut timestamp itself (at most one bar per asset, plus
-repeats) are ranked, by a window over that single timestamp.  The result equals
+Only the rows sharing the cut timestamp itself (about one bar per asset, plus
+repeats) are ranked, by a range-partitioned sort of just those rows.  The result equals
 the global top-k for any n, with no row cap.
 """
 
@@ -20,10 +20,11 @@ import datetime as dt
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.lineage import materialize
+from pricelake.operators.ordering import number_rows
 from pricelake.operators.series import DIFF_COLUMNS, FUT_DIFF_COLUMNS
 
 TIE_ORDER = ("assetCode", *DIFF_COLUMNS, *FUT_DIFF_COLUMNS)
@@ -91,8 +92,7 @@ def chronological_split(diff: DataFrame, holdout_ratio: Fraction | str | float =
     take = k - before  # rows of the cut timestamp that still train (1..count)
 
     at_cut = F.col("datetime") == _ntz(cut)
-    tie_rank = F.row_number().over(Window.partitionBy("datetime").orderBy(*TIE_ORDER))
-    ranked_tie = frame.where(at_cut).withColumn("_tie", tie_rank)
+    ranked_tie = number_rows(frame.where(at_cut), list(TIE_ORDER), "_tie")
     train = frame.where(F.col("datetime") < _ntz(cut)).unionByName(
         ranked_tie.where(F.col("_tie") <= take).drop("_tie")
     )
