@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from pricelake.functions import cells
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
@@ -26,6 +27,15 @@ from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
 TICK_COLUMNS = ("assetCode", "datetime", "price", "vol")
 CANDLE_COLUMNS = ("assetCode", "datetime", "open", "high", "low", "close", "vol")
 
+TICK_SCHEMA = StructType(
+    [StructField("assetCode", StringType()), StructField("datetime", TimestampNTZType())]
+    + [StructField(c, DoubleType()) for c in TICK_COLUMNS[2:]]
+)
+CANDLE_SCHEMA = StructType(
+    [StructField("assetCode", StringType()), StructField("datetime", TimestampNTZType())]
+    + [StructField(c, DoubleType()) for c in CANDLE_COLUMNS[2:]]
+)
+
 
 def _checked_datetime(
     date: Column, time: Column, time_ok: Callable[[Column], Column],

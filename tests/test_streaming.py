@@ -133,3 +133,15 @@ def test_serving_combines_batch_and_speed(spark, workdir, lake):
     assert layers.count(("ticks", "batch")) == 3
     assert layers.count(("ticks", "speed")) == 1
     assert layers.count(("candles", "batch")) == 2 and ("candles", "speed") not in layers
+
+
+def test_lookup_before_any_speed_run_serves_batch_rows(spark, workdir, lake):
+    write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES)
+    write_csv(workdir / "bulkc" / "c.csv", CANDLE_HEADER, CANDLE_LINES)
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    import_raw(spark, str(workdir / "bulkc"), lake, CANDLES)
+    batch.build_ticks_view(spark, lake)
+    batch.build_candles_view(spark, lake)
+    assert read_speed_sink(spark, lake, TICKS).count() == 0
+    served = serve_prices(spark, lake, "AAA", dt.date(2018, 1, 30)).collect()
+    assert {r.layer for r in served} == {"batch"} and len(served) == 6
