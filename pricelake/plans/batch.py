@@ -147,31 +147,38 @@ def batch_layer_refresh(spark: SparkSession, lake: Lake, seed: int = forest_mode
     return BatchRefresh(summary, refreshed.view, ticks, refreshed)
 
 
-def import_candles(spark: SparkSession, lake: Lake, sources: str | Sequence[str]) -> DataFrame:
-    return import_raw(spark, sources, lake, CANDLES)
+def import_candles(
+    spark: SparkSession, lake: Lake, sources: str | Sequence[str], recursive: bool = False,
+) -> DataFrame:
+    return import_raw(spark, sources, lake, CANDLES, recursive=recursive)
 
 
-def import_ticks(spark: SparkSession, lake: Lake, sources: str | Sequence[str]) -> DataFrame:
-    return import_raw(spark, sources, lake, TICKS)
+def import_ticks(
+    spark: SparkSession, lake: Lake, sources: str | Sequence[str], recursive: bool = False,
+) -> DataFrame:
+    return import_raw(spark, sources, lake, TICKS, recursive=recursive)
 
 
 def acquire_raw_files(
     spark: SparkSession, lake: Lake,
     candle_sources: str | Sequence[str], tick_sources: str | Sequence[str],
+    recursive: bool = False,
 ) -> DataFrame:
     """Import vendor candle and tick files in one run; ``entity, lines`` per import."""
-    candles = import_candles(spark, lake, candle_sources)
-    ticks = import_ticks(spark, lake, tick_sources)
+    candles = import_candles(spark, lake, candle_sources, recursive)
+    ticks = import_ticks(spark, lake, tick_sources, recursive)
     return _count_row(candles, "candles", "entity", "lines").unionByName(
         _count_row(ticks, "ticks", "entity", "lines")
     )
 
 
-def refresh_ticks_view(spark: SparkSession, lake: Lake, tick_sources: str | Sequence[str]) -> DataFrame:
+def refresh_ticks_view(
+    spark: SparkSession, lake: Lake, tick_sources: str | Sequence[str], recursive: bool = False,
+) -> DataFrame:
     """Import vendor tick files, then rebuild the ticks view from the whole raw zone.
 
     Only the import folder is replaced, so archived feed batches are neither
     lost nor doubled and running the job twice gives the same table.
     """
-    import_ticks(spark, lake, tick_sources)
+    import_ticks(spark, lake, tick_sources, recursive)
     return build_ticks_view(spark, lake)

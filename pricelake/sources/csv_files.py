@@ -96,13 +96,14 @@ def read_raw_zone(spark: SparkSession, lake: Lake, layout: VendorLayout) -> Data
 
 def import_raw(
     spark: SparkSession, sources: str | Sequence[str], lake: Lake, layout: VendorLayout,
+    recursive: bool = False,
 ) -> DataFrame:
     """Copy vendor files into the raw zone's import folder and read it back.
 
     The import folder is replaced as a whole, so importing the same files again
     gives the same rows, not twice as many; streamed batch folders beside it are
-    never touched.
+    never touched.  ``recursive`` also reads ``*.csv`` files in subfolders.
     """
-    raw = read_vendor_csv(spark, sources, layout)
+    raw = read_vendor_csv(spark, sources, layout, recursive=recursive)
     write_vendor_csv(raw, lake.import_dir(layout.entity), layout, mode="overwrite")
     return read_lake_csv(spark, lake.import_dir(layout.entity), layout)

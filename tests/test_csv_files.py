@@ -86,3 +86,10 @@ def test_acquire_counts_both_imports(spark, workdir, lake):
     for _ in range(2):
         got = dict(batch.acquire_raw_files(spark, lake, str(workdir / "c"), str(workdir / "t")).collect())
         assert got == {"candles": len(CANDLE_LINES), "ticks": len(TICK_LINES)}
+
+
+def test_import_reads_dated_subfolders_when_asked(spark, workdir, lake):
+    write_csv(workdir / "v" / "2025-02-03" / "a.csv", TICK_HEADER, TICK_LINES[:2])
+    write_csv(workdir / "v" / "2025-02-04" / "b.csv", TICK_HEADER, TICK_LINES[2:])
+    (workdir / "v" / "README.txt").write_text("delivery notes, not data")
+    assert import_raw(spark, str(workdir / "v"), lake, TICKS, recursive=True).count() == len(TICK_LINES)
