@@ -38,6 +38,7 @@ def test_scan_reads_columns_by_header_name(spark, workdir):
 
 
 def test_scan_fails_on_missing_vendor_column(spark, workdir):
+    # a made-up delivery whose header lacks <VOL>
     write_csv(workdir / "v" / "a.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<LAST>", ["AAA,0,20250203,090000,1"])
     with pytest.raises(ValueError, match="VOL"):
         read_vendor_csv(spark, str(workdir / "v"), TICKS)

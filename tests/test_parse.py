@@ -53,6 +53,7 @@ def test_parse_candles_time_layouts(spark):
     assert got[3].low == 3.0 and got[3].high == 2.0
 
 
+# The cells in these cases are made up for the test and deliberately malformed.
 @pytest.mark.parametrize("date,time,last", [
     ("20181330", "090000", "1"),    # no month 13
     ("20250230", "090000", "1"),    # no 30 February

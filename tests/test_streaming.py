@@ -94,6 +94,7 @@ def test_speed_layer_and_malformed_cell(spark, workdir, lake):
     assert ticks.count() == 5 and ticks.columns == ["assetCode", "datetime", "price", "vol"]
     assert read_speed_sink(spark, lake, CANDLES).count() == len(CANDLE_LINES)
 
+    # a made-up feed file with an impossible day
     bad = Lake(root=str(workdir / "bad"), database=lake.database)
     write_csv(workdir / "tb" / "a.csv", TICK_HEADER, ["AAA,0,20250230,090000,1,1"])
     with pytest.raises(StreamingQueryException, match="malformed <DATE>"):

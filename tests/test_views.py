@@ -69,5 +69,6 @@ def test_partition_files_are_sorted_by_time(spark, lake):
 
 
 def test_bad_cell_fails_the_build(spark, workdir, lake):
+    # a made-up line with an impossible day
     with pytest.raises(PySparkException, match="malformed <DATE>"):
         build(spark, workdir, lake, TICKS, TICK_HEADER, TICK_LINES + ["AAA,0,20250230,090000,1,1"])
