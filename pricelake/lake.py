@@ -49,4 +49,5 @@ class Lake:
         return self._join("warehouse")
 
     def table(self, entity: str) -> str:
-        return f"{self.database}.{entity}"
+        """The view's catalog name, quoted so any database name is safe."""
+        return f"`{self.database}`.`{entity}`"
