@@ -14,8 +14,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricelake.lake import Lake
+from pricelake.operators.lineage import materialize
 from pricelake.sources.vendor import VendorLayout
 
 # Reading: header line per file, everything as text, each file's header checked
@@ -41,9 +44,66 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+# A vendor header line: every cell a bracketed column name.
+HEADER_LINE = r"^<[^<>,]+>(,<[^<>,]+>)*$"
+
+
+def _file_layouts(
+    spark: SparkSession, paths: list[str], recursive: bool,
+) -> dict[tuple[str, ...], list[str] | None]:
+    """Header cells -> the files carrying that header (None when all files share it).
+
+    One text scan finds every header line; the per-file headers (one row per
+    file) are materialised, checked for files with two layouts by an
+    aggregate, and only when the files really differ are their paths listed
+    per layout, as a file index holds them.
+    """
+    reader = spark.read.options(**TREE_OPTIONS) if recursive else spark.read
+    headers = materialize(
+        reader.text(paths)
+        .where(F.col("value").rlike(HEADER_LINE))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("header"))
+        .distinct()
+    )
+    twice = headers.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
+    if twice:
+        raise ValueError(f"{twice} vendor file(s) hold header lines of two layouts")
+    distinct = [r.header for r in headers.select("header").distinct().collect()]
+    if len(distinct) <= 1:
+        return {tuple(h.split(",")): None for h in distinct}
+    return {
+        tuple(h.split(",")): [r.path for r in headers.where(F.col("header") == h).select("path").collect()]
+        for h in distinct
+    }
+
+
+def _read_mixed_layouts(
+    spark: SparkSession, paths: list[str], layout: VendorLayout, recursive: bool,
+) -> DataFrame:
+    groups = _file_layouts(spark, paths, recursive)
+    if not groups:
+        return spark.createDataFrame([], layout.raw_schema)
+    parts = []
+    for header, files in groups.items():
+        missing = [h for h in layout.header if h not in header]
+        if missing:
+            raise ValueError(f"vendor {layout.entity} header lacks {', '.join(missing)}")
+        schema = StructType([StructField(h, StringType(), True) for h in header])
+        reader = spark.read.options(**READ_OPTIONS).schema(schema)
+        if files is None:
+            reader = reader.options(**TREE_OPTIONS) if recursive else reader
+            parts.append(layout.from_file_columns(reader.csv(paths)))
+        else:
+            parts.append(layout.from_file_columns(reader.csv(files)))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
+
+
 def read_vendor_csv(
     spark: SparkSession, paths: str | Sequence[str], layout: VendorLayout,
-    recursive: bool = False,
+    recursive: bool = False, mixed_layouts: bool = False,
 ) -> DataFrame:
     """Read headered vendor files from folders or ``*.csv`` globs, all columns as text.
 
@@ -53,7 +113,14 @@ def read_vendor_csv(
     share one layout; a file that differs, or a header that lacks a vendor
     column, fails the read instead of shifting cells into the wrong columns.
     An empty folder gives an empty frame.
+
+    ``mixed_layouts`` reads deliveries whose files list the columns in
+    different orders: one extra text scan finds each file's header, files are
+    grouped by it, and each group is read with its own order and matched by
+    name.  Use it when a vendor changed its layout within the files of a read.
     """
+    if mixed_layouts:
+        return _read_mixed_layouts(spark, _as_list(paths), layout, recursive)
     reader = spark.read.options(**READ_OPTIONS)
     if recursive:
         reader = reader.options(**TREE_OPTIONS)
@@ -96,14 +163,16 @@ def read_raw_zone(spark: SparkSession, lake: Lake, layout: VendorLayout) -> Data
 
 def import_raw(
     spark: SparkSession, sources: str | Sequence[str], lake: Lake, layout: VendorLayout,
-    recursive: bool = False,
+    recursive: bool = False, mixed_layouts: bool = False,
 ) -> DataFrame:
     """Copy vendor files into the raw zone's import folder and read it back.
 
     The import folder is replaced as a whole, so importing the same files again
     gives the same rows, not twice as many; streamed batch folders beside it are
-    never touched.  ``recursive`` also reads ``*.csv`` files in subfolders.
+    never touched.  ``recursive`` also reads ``*.csv`` files in subfolders;
+    ``mixed_layouts`` as in :func:`read_vendor_csv`.  The import folder is
+    always written in vendor column order.
     """
-    raw = read_vendor_csv(spark, sources, layout, recursive=recursive)
+    raw = read_vendor_csv(spark, sources, layout, recursive=recursive, mixed_layouts=mixed_layouts)
     write_vendor_csv(raw, lake.import_dir(layout.entity), layout, mode="overwrite")
     return read_lake_csv(spark, lake.import_dir(layout.entity), layout)

@@ -94,3 +94,29 @@ def test_import_reads_dated_subfolders_when_asked(spark, workdir, lake):
     write_csv(workdir / "v" / "2025-02-04" / "b.csv", TICK_HEADER, TICK_LINES[2:])
     (workdir / "v" / "README.txt").write_text("delivery notes, not data")
     assert import_raw(spark, str(workdir / "v"), lake, TICKS, recursive=True).count() == len(TICK_LINES)
+
+
+def test_mixed_layouts_are_read_by_name(spark, workdir, lake):
+    write_csv(workdir / "v" / "a.csv", TICK_HEADER, ["AAA,0,20250203,090000,1.5,7"])
+    write_csv(workdir / "v" / "b.csv", "<VOL>,<LAST>,<TIME>,<DATE>,<PER>,<TICKER>", ["8,2.5,090001,20250203,0,BBB"])
+    write_csv(workdir / "v" / "c.csv", "<TICKER>,<EXTRA>,<PER>,<DATE>,<TIME>,<LAST>,<VOL>", ["CCC,x,0,20250203,090002,3.5,9"])
+    got = rows(read_vendor_csv(spark, str(workdir / "v"), TICKS, mixed_layouts=True))
+    assert got == sorted([
+        ("AAA", "0", "20250203", "090000", "1.5", "7"),
+        ("BBB", "0", "20250203", "090001", "2.5", "8"),
+        ("CCC", "0", "20250203", "090002", "3.5", "9"),
+    ], key=repr)
+    imported = rows(import_raw(spark, str(workdir / "v"), lake, TICKS, mixed_layouts=True))
+    assert imported == got
+
+
+def test_mixed_layouts_single_layout_and_missing_column(spark, workdir):
+    write_csv(workdir / "one" / "a.csv", TICK_HEADER, TICK_LINES)
+    assert read_vendor_csv(spark, str(workdir / "one"), TICKS, mixed_layouts=True).count() == len(TICK_LINES)
+    # a made-up delivery whose second file lacks <VOL>
+    write_csv(workdir / "two" / "a.csv", TICK_HEADER, TICK_LINES)
+    write_csv(workdir / "two" / "b.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<LAST>", ["AAA,0,20250203,090000,1"])
+    with pytest.raises(ValueError, match="VOL"):
+        read_vendor_csv(spark, str(workdir / "two"), TICKS, mixed_layouts=True)
+    (workdir / "none").mkdir()
+    assert read_vendor_csv(spark, str(workdir / "none"), TICKS, mixed_layouts=True).count() == 0
