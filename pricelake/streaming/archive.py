@@ -11,6 +11,8 @@ numbering at 0 again and read every file a second time).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +41,20 @@ def _check_checkpoint(spark: SparkSession, lake: Lake, layout: VendorLayout, che
         )
 
 
+def batch_archiver(lake: Lake, layout: VendorLayout) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch step: write the batch's raw rows to ``stream/<batchId>/``.
+
+    Running it again for the same batch id rewrites the same folder with the
+    same rows, which is what makes a replay after a failure harmless.
+    """
+    stream_dir = lake.stream_dir(layout.entity)
+
+    def persist(batch: DataFrame, batch_id: int) -> None:
+        write_vendor_csv(batch, f"{stream_dir}/{batch_id}", layout, mode="overwrite")
+
+    return persist
+
+
 def start_raw_archive(
     spark: SparkSession, feed_path: str, lake: Lake, layout: VendorLayout,
     checkpoint: str | None = None,
@@ -49,15 +65,10 @@ def start_raw_archive(
     """Start archiving ``feed_path`` into the entity's raw zone; returns the query."""
     checkpoint = checkpoint or lake.checkpoint_dir(f"archive_{layout.entity}")
     _check_checkpoint(spark, lake, layout, checkpoint)
-    stream_dir = lake.stream_dir(layout.entity)
-
-    def persist(batch: DataFrame, batch_id: int) -> None:
-        write_vendor_csv(batch, f"{stream_dir}/{batch_id}", layout, mode="overwrite")
-
     writer = (
         vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(persist)
+        .foreachBatch(batch_archiver(lake, layout))
     )
     return with_trigger(writer, processing_time, available_now).start()
 

@@ -15,6 +15,8 @@ whose files become visible at job commit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,14 +28,15 @@ from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
 from pricelake.streaming.feeds import vendor_csv_stream, with_trigger
 
 
-def start_view_appender(
-    spark: SparkSession, feed_path: str, lake: Lake, layout: VendorLayout,
-    checkpoint: str | None = None, processing_time: str | None = None,
-    available_now: bool = False, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Append the feed into the entity's existing view as files arrive."""
+def batch_appender(
+    spark: SparkSession, lake: Lake, layout: VendorLayout, checkpoint: str,
+) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch step: parse, date and append a batch into the view.
+
+    A batch id that was already appended (its marker exists) is skipped, so a
+    replay of the same batch adds nothing.
+    """
     table = lake.table(layout.entity)
-    checkpoint = checkpoint or lake.checkpoint_dir(f"view_{layout.entity}")
     columns = spark.table(table).columns
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -49,10 +52,20 @@ def start_view_appender(
         )
         fs.touch(spark, marker)
 
+    return append
+
+
+def start_view_appender(
+    spark: SparkSession, feed_path: str, lake: Lake, layout: VendorLayout,
+    checkpoint: str | None = None, processing_time: str | None = None,
+    available_now: bool = False, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Append the feed into the entity's existing view as files arrive."""
+    checkpoint = checkpoint or lake.checkpoint_dir(f"view_{layout.entity}")
     writer = (
         vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(append)
+        .foreachBatch(batch_appender(spark, lake, layout, checkpoint))
     )
     return with_trigger(writer, processing_time, available_now).start()
 

@@ -146,3 +146,24 @@ def test_lookup_before_any_speed_run_serves_batch_rows(spark, workdir, lake):
     assert read_speed_sink(spark, lake, TICKS).count() == 0
     served = serve_prices(spark, lake, "AAA", dt.date(2018, 1, 30)).collect()
     assert {r.layer for r in served} == {"batch"} and len(served) == 6
+
+
+def test_replayed_batches_add_nothing(spark, workdir, lake):
+    from pricelake.streaming.archive import batch_archiver
+    from pricelake.streaming.view_append import batch_appender
+
+    raw = spark.createDataFrame([tuple(line.split(",")) for line in TICK_LINES], TICKS.raw_schema)
+    archive = batch_archiver(lake, TICKS)
+    archive(raw, 0)
+    archive(raw, 0)  # Spark replays an unfinished batch with the same id and files
+    assert read_lake_csv(spark, lake.stream_dir("ticks"), TICKS).count() == len(TICK_LINES)
+
+    write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES[:1])
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    base = batch.build_ticks_view(spark, lake).count()  # the import plus the archived batch
+    assert base == 1 + len(TICK_LINES)
+    append = batch_appender(spark, lake, TICKS, lake.checkpoint_dir("view_ticks"))
+    append(raw, 0)
+    append(raw, 0)
+    append(raw.limit(2), 1)
+    assert batch.view(spark, lake, TICKS).count() == base + len(TICK_LINES) + 2
