@@ -15,6 +15,7 @@ named ``<database>.<entity>`` whose files live under ``views/``.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 
@@ -23,6 +24,13 @@ class Lake:
     root: str
     database: str = "pricelake"
 
+    def __post_init__(self) -> None:
+        # Spark's catalogs accept letters, digits and underscores in database names.
+        if not re.fullmatch(r"[A-Za-z0-9_]+", self.database):
+            raise ValueError(f"database name {self.database!r} may hold only letters, digits and _")
+        if not self.root:
+            raise ValueError("a lake needs a root folder")
+
     def _join(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 

@@ -72,3 +72,11 @@ def test_bad_cell_fails_the_build(spark, workdir, lake):
     # a made-up line with an impossible day
     with pytest.raises(PySparkException, match="malformed <DATE>"):
         build(spark, workdir, lake, TICKS, TICK_HEADER, TICK_LINES + ["AAA,0,20250230,090000,1,1"])
+
+
+def test_lake_rejects_database_names_the_catalog_cannot_hold(workdir):
+    from pricelake.lake import Lake
+
+    with pytest.raises(ValueError, match="letters, digits"):
+        Lake(root=str(workdir / "x"), database="price-lake")
+    assert Lake(root=str(workdir / "x"), database="Price_Lake_2").table("ticks") == "`Price_Lake_2`.`ticks`"
