@@ -12,11 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.byte_pairs import decode_ids, encode_texts
+from pricelake.llm.language import identify_languages
 from pricelake.llm.packing import pack_documents
+from pricelake.llm.quality import judge_quality
+from pricelake.llm.repeats import find_repeats, without_repeats
 from pricelake.llm.simhash import near_duplicate_groups
 from pricelake.llm.staging import new_folder
 from pricelake.llm.token_store import read_token_store, write_token_store
 from pricelake.llm.vector_search import top_inner_products
+from pricelake.llm.warc import read_archive, write_archive
 
 
 def _tokenizer(name: str) -> str:
@@ -45,3 +50,36 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     pieces = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), _tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document."""
+    return identify_languages(spark.read.parquet(f"{tables}/documents.parquet"))
+
+
+def quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Text measures and the quality verdict of every document."""
+    judged = judge_quality(spark.read.parquet(f"{tables}/documents.parquet"))
+    return judged.select("document.doc_id", "measures.*", "base_failed", "kept", F.col("quality").alias("posterior"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the 20-word windows that also start earlier in the corpus."""
+    found = find_repeats(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
+    cut = found.select("document.doc_id", without_repeats(F.col("text"), F.col("repeats")).alias("cut"))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode all documents by byte-level BPE, decode the ids, and tell what came out."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to WARC files, read them back, and tell what each record holds."""
+    folder = new_folder(spark, "archived-pages")
+    write_archive(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    return read_archive(spark, folder).drop("payload", "url")

@@ -192,21 +192,26 @@ def _by_document(parts: DataFrame, state: int) -> DataFrame:
     return parts.where(F.col("state") == state).groupBy("id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("stretches"))
 
 
-def with_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
-    """Add ``repeats``: the stretches of windows whose words also start earlier in the corpus.
+def find_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
+    """Per row of ``documents`` the stretches of windows whose words also start earlier in the corpus.
 
-    ``documents`` has ``doc_id``, ``text`` and any other columns but ``id,
-    version, repeats``.  A window is ``window`` consecutive words of one text;
-    earlier means a smaller ``doc_id``, or an earlier place in the same text.  A
-    stretch is ``start`` (word) and ``windows`` (how many follow each other);
-    null if there are none.
+    Returns ``text``, ``document`` (a struct of all other columns) and
+    ``repeats``.  A window is ``window`` consecutive words of one text; earlier
+    means a smaller ``doc_id``, or an earlier place in the same text.  A stretch
+    is ``start`` (word) and ``windows`` (how many follow each other); null if
+    there are none.
 
     Rows with one ``doc_id`` and one text are one document.  Rows with one
     ``doc_id`` and different texts are told apart, in an arbitrary fixed order.
     A null ``doc_id`` comes before all others.  Null and short texts have no
     windows.  An empty table gives no rows.
     """
-    rows = documents.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "version": F.hash(F.coalesce("text", F.lit("")))})
+    rows = documents.select(
+        "text",
+        F.struct(*(F.col(f"`{name}`") for name in documents.columns if name != "text")).alias("document"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+        F.hash(F.coalesce("text", F.lit(""))).alias("version"),
+    )
     source = rows.select("id", "version", "text")
     folder = new_folder(documents.sparkSession, "repeats")
     named = stage(source.mapInArrow(_name_documents(window), PARTS), folder, "named")
