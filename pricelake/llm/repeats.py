@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
-from pricelake.llm.staging import new_folder, stage
+from pricelake.llm.staging import discard, new_folder, stage
 
-LEVELS = 4
+LEVELS = 3
 FLUSH_ROWS = 1_000_000
 NO_ID = -(2**63)
 REPEAT, CHECK, UNSURE, MANY = range(4)
@@ -67,8 +67,8 @@ def range_hashes(text: str | None) -> tuple[int, RangeHash, RangeHash]:
     return len(words), RangeHash(hashes, 0x9E3779B97F4A7C15), RangeHash(hashes, 0xD1342543DE82EF95)
 
 
-def recompress(count: int, name: RangeHash, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level, where the surroundings that fix each symbol start and end.
+def recompress(count: int, name: RangeHash) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per level the symbols, and where the surroundings that fix each of them start and end.
 
     Symbols lie between neighbouring ``edges``.  An edge goes when its two
     symbols are equal (a run) or fall on the left and the right side of a split
@@ -76,17 +76,30 @@ def recompress(count: int, name: RangeHash, window: int) -> Iterator[tuple[np.nd
     ``first`` to ``last``, so wherever that text recurs, so does the edge.
     """
     edges = first = last = np.arange(count + 1)
+    symbols = name(edges[:-1], edges[1:])
     for level in range(LEVELS):
-        symbols = name(edges[:-1], edges[1:])
         left = (symbols * np.uint64(0xBF58476D1CE4E5B9 + 2 * level)) >> np.uint64(63) == 1
         stays = np.ones(len(edges), bool)
         stays[1:-1] = ~((symbols[:-1] == symbols[1:]) | (left[:-1] & ~left[1:]))
         # The ends of the document depend on what lies outside it.
         first, last = np.append(-1, first[:-1])[stays], np.append(last[1:], count + 1)[stays]
         edges = edges[stays]
-        if len(edges) < 2:
-            return
-        yield first[:-1], last[1:]
+        symbols = name(edges[:-1], edges[1:])
+        yield symbols, first[:-1], last[1:]
+
+
+def lowest_in_ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where the lowest of ``values[start:end]`` is, the first one of equals, for many ranges that are not empty."""
+    ranked = (values >> np.uint64(32) << np.uint64(32)) | np.arange(len(values), dtype=np.uint64)
+    power = np.frexp(end - start)[1] - 1  # each range is two overlapping ones of a power of two
+    found = np.empty(len(start), np.uint64)
+    for level in range(power.max(initial=-1) + 1):
+        if level:
+            half = 1 << (level - 1)
+            ranked = np.minimum(ranked[:-half], ranked[half:])
+        now = power == level
+        found[now] = np.minimum(ranked[start[now]], ranked[end[now] - (1 << level)])
+    return (found & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 class Parts(NamedTuple):
@@ -99,20 +112,23 @@ class Parts(NamedTuple):
 
 
 def named_parts(text: str | None, window: int) -> Parts | None:
-    """Name every window of ``window`` words by the highest and last symbol whose surroundings it holds.
+    """Name every window of ``window`` words by one symbol whose surroundings it holds.
 
-    Equal windows hold equal symbols, so they get equal names.  A window
-    without such a symbol (long runs) is named whole.  None for short texts.
+    That is the symbol of the highest level, and of those the one with the
+    lowest hash, which neighbouring windows tend to share.  Equal windows hold
+    equal symbols, so they get equal names.  A window without such a symbol
+    (long runs) is named whole.  None for short texts.
     """
     count, name, content = range_hashes(text)
     if count < window:
         return None
     starts = np.arange(count - window + 1)
     begin, end = starts.copy(), starts + window
-    for first, last in recompress(count, name, window):
-        at = np.searchsorted(last, starts + window, "right") - 1
-        held = (at >= 0) & (first[at] >= starts)
-        begin[held], end[held] = first[at[held]], last[at[held]]
+    for symbols, first, last in recompress(count, name):
+        low, high = np.searchsorted(first, starts), np.searchsorted(last, starts + window, "right")
+        held = np.flatnonzero(low < high)
+        best = lowest_in_ranges(symbols * np.uint64(0x94D049BB133111EB), low[held], high[held])
+        begin[held], end[held] = first[best], last[best]
     new = np.flatnonzero(np.append(True, (begin[1:] != begin[:-1]) | (end[1:] != end[:-1])))
     stop = np.append(new[1:], len(starts))
     return Parts(name(begin[new], end[new]), content(new, stop - 1 + window), new, stop - new)
@@ -216,6 +232,7 @@ def find_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     folder = new_folder(documents.sparkSession, "repeats")
     named = stage(source.mapInArrow(_name_documents(window), PARTS), folder, "named")
     settled = stage(_compare(named).unionByName(named.where(F.col("state") < UNSURE).select("id", "version", "start", "windows", "state")), folder, "settled")
+    discard(documents.sparkSession, folder, "named")
     checked = source.join(_by_document(settled, CHECK), ["id", "version"]).mapInArrow(_hash_windows(window), PARTS)
     checked = stage(checked, folder, "checked")
     repeats = settled.unionByName(checked.select(settled.columns)).unionByName(_compare(checked))
