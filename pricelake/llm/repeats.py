@@ -146,11 +146,17 @@ def _settle(rows: list[np.ndarray], whole: bool) -> pa.RecordBatch:
     order = np.lexsort((start, version, doc, content, name))
     new_name = np.append(True, np.diff(name[order]) != 0)[: len(order)]
     new_part = new_name | np.append(True, np.diff(content[order]) != 0)[: len(order)]
+    leader = order[np.flatnonzero(new_part)][np.cumsum(new_part) - 1]
+    same_place = (doc[order] == doc[leader]) & (version[order] == version[leader]) & (start[order] == start[leader])
     group = np.cumsum(new_name) - 1
     many = np.bincount(group, new_part)[group] > 1 if not whole and len(order) else np.zeros(len(order), bool)
     state = np.empty(len(order), np.int64)
-    state[order] = np.where(~new_part, REPEAT, np.where(many, CHECK, UNSURE))
+    state[order] = np.where(~same_place, REPEAT, np.where(many, CHECK, UNSURE))
     told = name[order][new_name & many]
+    # A document that is there twice doesn't repeat itself: only its first copy is told.
+    first_copy = np.ones(len(order), bool)
+    first_copy[order] = new_part | ~same_place
+    name, content, doc, version, start, windows, state = (x[first_copy] for x in (name, content, doc, version, start, windows, state))
     # Neighbouring stretches of one document with one outcome become one row.
     joins = np.zeros(len(state), bool)
     joins[1:] = (state[1:] == state[:-1]) & (state[1:] != UNSURE) & (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (start[1:] == start[:-1] + windows[:-1])
@@ -199,7 +205,7 @@ def _compare(parts: DataFrame) -> DataFrame:
     same_name = Window.partitionBy("name")
     position = Window.partitionBy("name", "content", "state").orderBy("id", "version", "start")
     differs = (F.min("content").over(same_name) != F.max("content").over(same_name)) | (F.max("state").over(same_name) == MANY)
-    judged = parts.where(F.col("state") >= UNSURE).withColumn("place", F.row_number().over(position)).withColumn("differs", differs)
+    judged = parts.where(F.col("state") >= UNSURE).withColumn("place", F.rank().over(position)).withColumn("differs", differs)
     found = judged.where((F.col("state") == UNSURE) & ((F.col("place") > 1) | F.col("differs")))
     return found.select("id", "version", "start", "windows", F.when(F.col("place") > 1, REPEAT).otherwise(CHECK).alias("state"))
 
