@@ -7,10 +7,10 @@ may fall inside a group of rows sharing one ``datetime``.
 
 A global ``orderBy(...).limit(k)`` would move all k rows through one task.
 Instead the cut is located with two small histograms (rows per day, then rows
-per timestamp inside the cut day), both aggregated by Spark; every row before
-the cut timestamp trains and every row after it is held out, by plain filters.
-Only the rows sharing the cut timestamp itself (about one bar per asset, plus
-repeats) are ranked, by a range-partitioned sort of just those rows.  The result equals
+per second of the cut day), both aggregated by Spark; every row before the cut
+second trains and every row after it is held out, by plain filters.  Only the
+rows of the cut second itself (about one bar per asset, plus repeats) are
+ranked, by a range-partitioned sort of just those rows.  The result equals
 the global top-k for any n, with no row cap.
 """
 
@@ -20,14 +20,14 @@ import datetime as dt
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.operators.lineage import materialize
 from pricelake.operators.ordering import number_rows
 from pricelake.operators.series import DIFF_COLUMNS, FUT_DIFF_COLUMNS
 
-TIE_ORDER = ("assetCode", *DIFF_COLUMNS, *FUT_DIFF_COLUMNS)
+TIE_ORDER = ("datetime", "assetCode", *DIFF_COLUMNS, *FUT_DIFF_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _histogram(df: DataFrame, key: str) -> list[tuple]:
-    # One row per day or per timestamp of a single day: bounded by the calendar,
+def _histogram(df: DataFrame, key: str | Column) -> list[tuple]:
+    # One row per day or per second of a single day: bounded by the calendar,
     # not by the number of rows.
     return sorted(
         (r[0], r[1]) for r in df.groupBy(key).agg(F.count(F.lit(1))).collect()
@@ -84,23 +84,19 @@ def chronological_split(diff: DataFrame, holdout_ratio: Fraction | str | float =
         if before + count >= k:
             break
         before += count
-    per_time = _histogram(frame.where(F.col("date") == F.lit(day)), "datetime")
-    for cut, count in per_time:
+    second = F.date_trunc("second", "datetime").cast("timestamp_ntz")
+    per_second = _histogram(frame.where(F.col("date") == F.lit(day)), second)
+    for cut, count in per_second:
         if before + count >= k:
             break
         before += count
-    take = k - before  # rows of the cut timestamp that still train (1..count)
-
-    at_cut = F.col("datetime") == _ntz(cut)
-    ranked_tie = number_rows(frame.where(at_cut), list(TIE_ORDER), "_tie")
-    train = frame.where(F.col("datetime") < _ntz(cut)).unionByName(
-        ranked_tie.where(F.col("_tie") <= take).drop("_tie")
-    )
-    holdout = frame.where(F.col("datetime") > _ntz(cut)).unionByName(
-        ranked_tie.where(F.col("_tie") > take).drop("_tie")
-    )
-    if take < count:
-        first_test = cut
-    else:
-        first_test = frame.where(F.col("datetime") > _ntz(cut)).agg(F.min("datetime")).first()[0]
-    return Split(train, holdout, n, k, cut, first_test)
+    take = k - before  # rows of the cut second that still train (1..count)
+
+    start, end = _ntz(cut), _ntz(cut + dt.timedelta(seconds=1))
+    earlier, later = F.col("datetime") < start, F.col("datetime") >= end
+    ranked = number_rows(frame.where(~earlier & ~later), list(TIE_ORDER), "_tie")
+    train = frame.where(earlier).unionByName(ranked.where(F.col("_tie") <= take).drop("_tie"))
+    holdout = frame.where(later).unionByName(ranked.where(F.col("_tie") > take).drop("_tie"))
+    beside = dict(ranked.where(F.col("_tie").isin(take, take + 1)).select("_tie", "datetime").collect())
+    first_test = beside.get(take + 1) or frame.where(later).agg(F.min("datetime")).first()[0]
+    return Split(train, holdout, n, k, beside[take], first_test)

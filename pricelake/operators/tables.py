@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pricelake.lake import Lake
 
 PARTITION_COLUMNS = ("assetCode", "date")
+# The outer partition: which feed batch appended a row, or that a rebuild wrote it.
+BATCH = "appendedBatch"
+REBUILT = -1
+# The table property that names the last complete batch.
+APPENDED = "pricelake.appended"
 
 
 def _sql_string(text: str) -> str:
@@ -22,34 +27,76 @@ def ensure_database(spark: SparkSession, lake: Lake) -> None:
     )
 
 
+def _table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def write_partitioned_table(df: DataFrame, table: str, path: str) -> None:
     """Replace ``table`` as a whole with ``df``, partitioned by asset and day.
 
+    The new version is written to the one of two folders under ``path`` that the
+    table does not use, under a second table name, and takes the table's name
+    once it is complete.  So a build that fails leaves the table as it was, and
+    a reader of the old version finishes undisturbed.  The old version's files
+    stay until the next build reuses their folder.
+
     The rows are rebalanced on ``(assetCode, date)`` so that each asset-day is
     normally written by one task into one file, while adaptive execution splits
     an oversized (hot) asset-day over several tasks instead of letting one task
     take it all.  Each task sorts its rows by asset, day and time, so every file
-    of a partition is ordered by ``datetime``.  Overwrite drops the old table
-    and its files, so partitions the new data lacks disappear.
+    of a partition is ordered by ``datetime``.
     """
+    spark = df.sparkSession
+    fresh = table.removesuffix("`") + "_next`" if table.endswith("`") else table + "_next"
+    exists = spark.catalog.tableExists(table)
+    folder = "b" if exists and _location(spark, table).rstrip("/").endswith("/a") else "a"
+    spark.sql(f"DROP TABLE IF EXISTS {fresh}")
     (
-        df.hint("rebalance", *PARTITION_COLUMNS)
+        df.withColumn(BATCH, F.lit(REBUILT).cast("long"))
+        .hint("rebalance", *PARTITION_COLUMNS)
         .sortWithinPartitions(*PARTITION_COLUMNS, "datetime")
         .write.mode("overwrite")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(BATCH, *PARTITION_COLUMNS)
         .format("parquet")
-        .option("path", path)
-        .saveAsTable(table)
+        .option("path", f"{path}/{folder}")
+        .option("partitionOverwriteMode", "static")
+        .saveAsTable(fresh)
     )
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+
+
+def last_appended_batch(spark: SparkSession, table: str) -> int:
+    """The last feed batch that the table shows, -1 if none."""
+    return int(_table_properties(spark, table).get(APPENDED, REBUILT))
+
+
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add a feed batch to ``table``, or write it anew if an earlier try was cut off.
+
+    Each batch has partitions of its own, which a repeated write replaces.
+    Readers see the batch once the table names it as its last one.
+    """
+    spark = rows.sparkSession
+    columns = [name for name in spark.table(table).columns if name not in (BATCH, *PARTITION_COLUMNS)]
+    ready = rows.select(*columns, *PARTITION_COLUMNS).hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(*PARTITION_COLUMNS, "datetime")
+    partition = ", ".join([f"{BATCH}={int(batch_id)}", *PARTITION_COLUMNS])
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({partition}) SELECT * FROM {{ready}}", ready=ready)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{APPENDED}'='{int(batch_id)}')")
 
 
 def scan_table(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:
     """Read a view back through the catalog: its entity columns and ``date``.
 
     Partition values come back with the table's own types (a code ``012345``
-    stays text), never re-inferred from folder names.
+    stays text), never re-inferred from folder names.  Batches that are still
+    being appended are left out.
     """
-    return spark.table(table).select(*columns, "date")
+    return spark.table(table).where(F.col(BATCH) <= last_appended_batch(spark, table)).select(*columns, "date")
 
 
 def lookup(view: DataFrame, asset: str | None, day, columns: tuple[str, ...]) -> DataFrame:

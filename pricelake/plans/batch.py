@@ -136,9 +136,8 @@ def batch_layer_refresh(spark: SparkSession, lake: Lake, seed: int = forest_mode
     """
     refreshed = refresh_and_predict(spark, lake, seed)
     ticks = build_ticks_view(spark, lake)
-    predictions = spark.range(1).select(
-        F.lit("predictions").alias("name"), F.lit(refreshed.split.k).cast("long").alias("rows")
-    )
+    # The condition holds for every score and makes Spark compute them.
+    predictions = _count_row(refreshed.scored.predictions.where(~F.isnan("prediction")), "predictions")
     summary = (
         _count_row(refreshed.view, "candles")
         .unionByName(_count_row(ticks, "ticks"))

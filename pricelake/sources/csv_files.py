@@ -10,15 +10,17 @@ file scan, and a bulk import is a scan followed by a write, with no shuffle.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricelake.lake import Lake
 from pricelake.operators.lineage import materialize
+from pricelake.sources import fs
 from pricelake.sources.vendor import VendorLayout
 
 # Reading: header line per file, everything as text, each file's header checked
@@ -44,96 +46,56 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-# A vendor header line: every cell a bracketed column name.
-HEADER_LINE = r"^<[^<>,]+>(,<[^<>,]+>)*$"
+def _header_cells(line: str) -> tuple[str, ...]:
+    return tuple(next(csv.reader([line])))
 
 
-def _file_layouts(
-    spark: SparkSession, paths: list[str], recursive: bool,
-) -> dict[tuple[str, ...], list[str] | None]:
-    """Header cells -> the files carrying that header (None when all files share it).
-
-    One text scan finds every header line; the per-file headers (one row per
-    file) are materialised, checked for files with two layouts by an
-    aggregate, and only when the files really differ are their paths listed
-    per layout, as a file index holds them.
-    """
+def _file_headers(spark: SparkSession, paths: list[str], layout: VendorLayout, recursive: bool) -> DataFrame:
+    """``path, header`` (first line) of every file with a line; fails if one lacks a vendor column."""
     reader = spark.read.options(**TREE_OPTIONS) if recursive else spark.read
-    headers = materialize(
+    first_lines = (
         reader.text(paths)
-        .where(F.col("value").rlike(HEADER_LINE))
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("header"))
-        .distinct()
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+        .where("start = 0")  # one task reads this part of the file, from its first line on
+        .groupBy("path").agg(F.first("value").alias("header"))
     )
-    twice = headers.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).count()
-    if twice:
-        raise ValueError(f"{twice} vendor file(s) hold header lines of two layouts")
-    distinct = [r.header for r in headers.select("header").distinct().collect()]
-    if len(distinct) <= 1:
-        return {tuple(h.split(",")): None for h in distinct}
-    return {
-        tuple(h.split(",")): [r.path for r in headers.where(F.col("header") == h).select("path").collect()]
-        for h in distinct
-    }
-
-
-def _read_mixed_layouts(
-    spark: SparkSession, paths: list[str], layout: VendorLayout, recursive: bool,
-) -> DataFrame:
-    groups = _file_layouts(spark, paths, recursive)
-    if not groups:
-        return spark.createDataFrame([], layout.raw_schema)
-    parts = []
-    for header, files in groups.items():
-        missing = [h for h in layout.header if h not in header]
-        if missing:
-            raise ValueError(f"vendor {layout.entity} header lacks {', '.join(missing)}")
-        schema = StructType([StructField(h, StringType(), True) for h in header])
-        reader = spark.read.options(**READ_OPTIONS).schema(schema)
-        if files is None:
-            reader = reader.options(**TREE_OPTIONS) if recursive else reader
-            parts.append(layout.from_file_columns(reader.csv(paths)))
-        else:
-            parts.append(layout.from_file_columns(reader.csv(files)))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
+    headers = materialize(first_lines)
+    cells = F.split(F.translate("header", '"', ""), ",")
+    missing = F.array_except(F.array(*map(F.lit, layout.header)), cells)
+    bad = headers.select("path", missing.alias("missing")).where(F.size("missing") > 0).sort("path").take(5)
+    if bad:
+        files = "; ".join(f"{row.path} lacks {', '.join(row.missing)}" for row in bad)
+        raise ValueError(f"vendor {layout.entity} files without a full header: {files}")
+    return headers
 
 
 def read_vendor_csv(
-    spark: SparkSession, paths: str | Sequence[str], layout: VendorLayout,
-    recursive: bool = False, mixed_layouts: bool = False,
+    spark: SparkSession, paths: str | Sequence[str], layout: VendorLayout, recursive: bool = False,
 ) -> DataFrame:
     """Read headered vendor files from folders or ``*.csv`` globs, all columns as text.
 
-    The column order is taken from the header of the first file, so a delivery
-    whose columns come in another order is read by name.  Every other file's
-    header is checked against it while it is read, so files of one read must
-    share one layout; a file that differs, or a header that lacks a vendor
-    column, fails the read instead of shifting cells into the wrong columns.
-    An empty folder gives an empty frame.
-
-    ``mixed_layouts`` reads deliveries whose files list the columns in
-    different orders: one extra text scan finds each file's header, files are
-    grouped by it, and each group is read with its own order and matched by
-    name.  Use it when a vendor changed its layout within the files of a read.
+    Columns are matched by header name in every file, whatever their order,
+    quotes and further columns.  A file whose first line does not name all
+    vendor columns fails the read with its path, so no line is left out and no
+    cell lands in a wrong column.  An empty folder gives an empty frame.
+
+    One text scan finds the headers; the files of each distinct header are then
+    read together.
     """
-    if mixed_layouts:
-        return _read_mixed_layouts(spark, _as_list(paths), layout, recursive)
-    reader = spark.read.options(**READ_OPTIONS)
-    if recursive:
-        reader = reader.options(**TREE_OPTIONS)
-    try:
-        found = reader.csv(_as_list(paths))
-    except AnalysisException as exc:
-        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return spark.createDataFrame([], layout.raw_schema)
-        raise
-    missing = [h for h in layout.header if h not in found.columns]
-    if missing:
-        raise ValueError(f"vendor {layout.entity} header lacks {', '.join(missing)}")
-    return layout.from_file_columns(found)
+    paths = _as_list(paths)
+    headers = _file_headers(spark, paths, layout, recursive)
+    distinct = [row.header for row in headers.select("header").distinct().collect()]
+    parts = []
+    for header in distinct:
+        schema = StructType([StructField(cell, StringType(), True) for cell in _header_cells(header)])
+        reader = spark.read.options(**READ_OPTIONS).schema(schema)
+        if len(distinct) == 1:
+            reader = reader.options(**TREE_OPTIONS) if recursive else reader
+            files = paths
+        else:  # as many paths as a file index holds
+            files = [row.path for row in headers.where(F.col("header") == header).select("path").collect()]
+        parts.append(layout.from_file_columns(reader.csv(files)))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], layout.raw_schema)
 
 
 def read_lake_csv(spark: SparkSession, path: str, layout: VendorLayout) -> DataFrame:
@@ -141,9 +103,11 @@ def read_lake_csv(spark: SparkSession, path: str, layout: VendorLayout) -> DataF
 
     Lake files are written by :func:`write_vendor_csv`, always in vendor order,
     so the schema is declared rather than inferred: an empty or missing-batch
-    folder reads as empty, and a file whose header is not exactly the vendor
-    header fails the read.
+    folder reads as empty, as does a folder that does not exist yet, and a file
+    whose header is not exactly the vendor header fails the read.
     """
+    if "*" not in path and not fs.exists(spark, path):
+        return spark.createDataFrame([], layout.raw_schema)
     return layout.from_file_columns(
         spark.read.options(**READ_OPTIONS).options(**TREE_OPTIONS)
         .schema(layout.file_schema)
@@ -163,16 +127,15 @@ def read_raw_zone(spark: SparkSession, lake: Lake, layout: VendorLayout) -> Data
 
 def import_raw(
     spark: SparkSession, sources: str | Sequence[str], lake: Lake, layout: VendorLayout,
-    recursive: bool = False, mixed_layouts: bool = False,
+    recursive: bool = False,
 ) -> DataFrame:
     """Copy vendor files into the raw zone's import folder and read it back.
 
     The import folder is replaced as a whole, so importing the same files again
     gives the same rows, not twice as many; streamed batch folders beside it are
-    never touched.  ``recursive`` also reads ``*.csv`` files in subfolders;
-    ``mixed_layouts`` as in :func:`read_vendor_csv`.  The import folder is
-    always written in vendor column order.
+    never touched.  ``recursive`` also reads ``*.csv`` files in subfolders.  The
+    import folder is always written in vendor column order.
     """
-    raw = read_vendor_csv(spark, sources, layout, recursive=recursive, mixed_layouts=mixed_layouts)
+    raw = read_vendor_csv(spark, sources, layout, recursive=recursive)
     write_vendor_csv(raw, lake.import_dir(layout.entity), layout, mode="overwrite")
     return read_lake_csv(spark, lake.import_dir(layout.entity), layout)

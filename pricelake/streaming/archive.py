@@ -20,7 +20,7 @@ from pricelake.lake import Lake
 from pricelake.sources import fs
 from pricelake.sources.csv_files import write_vendor_csv
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
-from pricelake.streaming.feeds import vendor_csv_stream, with_trigger
+from pricelake.streaming.feeds import DEFAULT_MAX_FILE_AGE, vendor_csv_stream, with_trigger
 
 DEFAULT_TRIGGER = "5 seconds"
 
@@ -61,12 +61,13 @@ def start_raw_archive(
     processing_time: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Start archiving ``feed_path`` into the entity's raw zone; returns the query."""
     checkpoint = checkpoint or lake.checkpoint_dir(f"archive_{layout.entity}")
     _check_checkpoint(spark, lake, layout, checkpoint)
     writer = (
-        vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger)
+        vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger, max_file_age)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(batch_archiver(lake, layout))
     )

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from pricelake.sources.csv_files import READ_OPTIONS, TREE_OPTIONS
 from pricelake.sources.vendor import VendorLayout
 
-# How long a delivered file name is remembered.  A name delivered again within
-# this age (measured on file modification times) is not read again.
-DEFAULT_MAX_FILE_AGE = "30d"
+# Files older than this, against the newest one seen, are never read, and their
+# names are forgotten.  So the default covers any file: a vendor's copy may keep
+# the modification time of the original.
+DEFAULT_MAX_FILE_AGE = "36500d"
 
 
 def vendor_csv_stream(
@@ -27,7 +28,10 @@ def vendor_csv_stream(
     whose header does not name the vendor columns in order stops the stream
     instead of shifting cells.  Files are found at any depth.  The file source
     remembers the paths it has read, so a file delivered again under the same
-    name is not read again.  ``max_files_per_trigger`` limits each micro-batch.
+    name is not read again, and a file is read whatever its modification time.
+    The list of read paths grows with the feed; a ``max_file_age`` bounds it for
+    feeds whose files are known to carry their delivery time.
+    ``max_files_per_trigger`` limits each micro-batch.
     """
     reader = (
         spark.readStream.schema(schema or layout.file_schema)

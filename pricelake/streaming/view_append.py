@@ -5,12 +5,14 @@ exactly as the batch layer parses the raw zone, dated, and appended into the
 table's asset-day partitions.  After the feed is drained the table equals a
 rebuild over the bulk and feed lines together.
 
-Each appended batch is recorded by a marker file in the stream's checkpoint
-folder, written after the append commits.  A batch that Spark replays after a
-restart finds its marker and is skipped, so restarts neither lose nor repeat
-lines.  (A failure in the short moment between the commit and the marker would
-append that one batch again on replay.)  Each append is one Spark write job,
-whose files become visible at job commit.
+Each batch is written to partitions of its own and shown when complete (see
+:func:`pricelake.operators.tables.append_batch`).  A batch that Spark replays
+after a failure replaces its own rows, so stops and restarts neither lose nor
+repeat lines, and readers never see part of a batch.
+
+A rebuild replaces the view by what the raw zone holds and so drops appended
+batches that are not archived there.  Stop the appender, let the archive catch
+up with it, rebuild, and restart the appender from its checkpoint.
 """
 
 from __future__ import annotations
@@ -22,35 +24,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.lake import Lake
 from pricelake.operators.parse import parse, with_trade_date
-from pricelake.operators.tables import PARTITION_COLUMNS
+from pricelake.operators.tables import append_batch, last_appended_batch
 from pricelake.sources import fs
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
-from pricelake.streaming.feeds import vendor_csv_stream, with_trigger
+from pricelake.streaming.feeds import DEFAULT_MAX_FILE_AGE, vendor_csv_stream, with_trigger
 
 
-def batch_appender(
-    spark: SparkSession, lake: Lake, layout: VendorLayout, checkpoint: str,
-) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch step: parse, date and append a batch into the view.
+class ViewCheckpointError(RuntimeError):
+    """The appender's checkpoint does not match the view's content."""
 
-    A batch id that was already appended (its marker exists) is skipped, so a
-    replay of the same batch adds nothing.
-    """
-    table = lake.table(layout.entity)
-    columns = spark.table(table).columns
+
+def batch_appender(lake: Lake, layout: VendorLayout) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch step: parse, date and append a batch into the view; safe to repeat."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{checkpoint}/appended/{batch_id}"
-        if fs.exists(spark, marker):
-            return
-        dated = with_trade_date(parse(batch, layout)).select(*columns)
-        (
-            dated.hint("rebalance", *PARTITION_COLUMNS)
-            .sortWithinPartitions(*PARTITION_COLUMNS, "datetime")
-            .write.mode("append")
-            .insertInto(table)
-        )
-        fs.touch(spark, marker)
+        append_batch(with_trade_date(parse(batch, layout)), lake.table(layout.entity), batch_id)
 
     return append
 
@@ -59,13 +47,21 @@ def start_view_appender(
     spark: SparkSession, feed_path: str, lake: Lake, layout: VendorLayout,
     checkpoint: str | None = None, processing_time: str | None = None,
     available_now: bool = False, max_files_per_trigger: int | None = None,
+    max_file_age: str = DEFAULT_MAX_FILE_AGE,
 ) -> StreamingQuery:
-    """Append the feed into the entity's existing view as files arrive."""
+    """Append the feed into the entity's existing view as files arrive.
+
+    A fresh checkpoint is refused while the view holds appended batches, as it
+    would read the feed a second time.
+    """
     checkpoint = checkpoint or lake.checkpoint_dir(f"view_{layout.entity}")
+    table = lake.table(layout.entity)
+    if last_appended_batch(spark, table) >= 0 and not fs.has_data_files(spark, checkpoint + "/offsets"):
+        raise ViewCheckpointError(f"refusing a fresh checkpoint {checkpoint}: {table} already holds appended batches")
     writer = (
-        vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger)
+        vendor_csv_stream(spark, feed_path, layout, max_files_per_trigger, max_file_age)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_appender(spark, lake, layout, checkpoint))
+        .foreachBatch(batch_appender(lake, layout))
     )
     return with_trigger(writer, processing_time, available_now).start()
 

@@ -1,8 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from conftest import CANDLE_HEADER, CANDLE_LINES, TICK_HEADER, TICK_LINES, write_csv
 from pricelake.plans import batch
@@ -44,13 +42,6 @@ def test_scan_fails_on_missing_vendor_column(spark, workdir):
         read_vendor_csv(spark, str(workdir / "v"), TICKS)
 
 
-def test_scan_fails_when_a_later_file_differs(spark, workdir):
-    write_csv(workdir / "v" / "a.csv", TICK_HEADER, ["AAA,0,20250203,090000,1,1"])
-    write_csv(workdir / "v" / "b.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<VOL>,<LAST>", ["AAA,0,20250203,090000,1,1"])
-    with pytest.raises((PySparkException, Py4JJavaError), match="b.csv"):
-        read_vendor_csv(spark, str(workdir / "v"), TICKS).collect()
-
-
 def test_empty_folder_reads_empty(spark, workdir):
     (workdir / "empty").mkdir()
     df = read_vendor_csv(spark, str(workdir / "empty"), TICKS)
@@ -96,27 +87,33 @@ def test_import_reads_dated_subfolders_when_asked(spark, workdir, lake):
     assert import_raw(spark, str(workdir / "v"), lake, TICKS, recursive=True).count() == len(TICK_LINES)
 
 
-def test_mixed_layouts_are_read_by_name(spark, workdir, lake):
+def test_files_are_read_by_column_name(spark, workdir, lake):
     write_csv(workdir / "v" / "a.csv", TICK_HEADER, ["AAA,0,20250203,090000,1.5,7"])
     write_csv(workdir / "v" / "b.csv", "<VOL>,<LAST>,<TIME>,<DATE>,<PER>,<TICKER>", ["8,2.5,090001,20250203,0,BBB"])
     write_csv(workdir / "v" / "c.csv", "<TICKER>,<EXTRA>,<PER>,<DATE>,<TIME>,<LAST>,<VOL>", ["CCC,x,0,20250203,090002,3.5,9"])
-    got = rows(read_vendor_csv(spark, str(workdir / "v"), TICKS, mixed_layouts=True))
-    assert got == sorted([
+    write_csv(workdir / "v" / "d.csv", ",".join(f'"{cell}"' for cell in TICK_HEADER.split(",")), ['"D,D","0","20250203","090003","4.5","1"'])
+    want = sorted([
         ("AAA", "0", "20250203", "090000", "1.5", "7"),
         ("BBB", "0", "20250203", "090001", "2.5", "8"),
         ("CCC", "0", "20250203", "090002", "3.5", "9"),
+        ("D,D", "0", "20250203", "090003", "4.5", "1"),
     ], key=repr)
-    imported = rows(import_raw(spark, str(workdir / "v"), lake, TICKS, mixed_layouts=True))
-    assert imported == got
+    assert rows(read_vendor_csv(spark, str(workdir / "v"), TICKS)) == want
+    assert rows(import_raw(spark, str(workdir / "v"), lake, TICKS)) == want
 
 
-def test_mixed_layouts_single_layout_and_missing_column(spark, workdir):
-    write_csv(workdir / "one" / "a.csv", TICK_HEADER, TICK_LINES)
-    assert read_vendor_csv(spark, str(workdir / "one"), TICKS, mixed_layouts=True).count() == len(TICK_LINES)
-    # a made-up delivery whose second file lacks <VOL>
-    write_csv(workdir / "two" / "a.csv", TICK_HEADER, TICK_LINES)
-    write_csv(workdir / "two" / "b.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<LAST>", ["AAA,0,20250203,090000,1"])
-    with pytest.raises(ValueError, match="VOL"):
-        read_vendor_csv(spark, str(workdir / "two"), TICKS, mixed_layouts=True)
+def test_a_file_without_full_header_fails_the_read_by_name(spark, workdir):
+    write_csv(workdir / "v" / "a.csv", TICK_HEADER, TICK_LINES)
+    # made-up deliveries without a header and without <VOL>
+    write_csv(workdir / "v" / "bare.csv", TICK_LINES[0], TICK_LINES[1:])
+    with pytest.raises(ValueError, match="bare.csv"):
+        read_vendor_csv(spark, str(workdir / "v"), TICKS)
+    write_csv(workdir / "w" / "short.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<LAST>", ["AAA,0,20250203,090000,1"])
+    with pytest.raises(ValueError, match="short.csv lacks <VOL>"):
+        read_vendor_csv(spark, str(workdir / "w"), TICKS)
+
+
+def test_folders_without_files_read_as_empty(spark, workdir, lake):
     (workdir / "none").mkdir()
-    assert read_vendor_csv(spark, str(workdir / "none"), TICKS, mixed_layouts=True).count() == 0
+    assert read_vendor_csv(spark, str(workdir / "none"), TICKS).count() == 0
+    assert read_lake_csv(spark, lake.stream_dir("ticks"), TICKS).count() == 0

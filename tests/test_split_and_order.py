@@ -16,18 +16,18 @@ DIFF_SCHEMA = "datetime timestamp_ntz, assetCode string, date date, " + ", ".joi
 )
 
 
-def random_diffs(spark, n, seed):
+def random_diffs(spark, n, seed, step=dt.timedelta(minutes=1)):
     rng = random.Random(seed)
     base = dt.datetime(2025, 2, 3, 23, 58)
     rows = []
     for _ in range(n):
-        t = base + dt.timedelta(minutes=rng.randint(0, 4))  # heavy ties, crosses midnight
+        t = base + step * rng.randint(0, 4)  # heavy ties, crosses midnight
         rows.append((t, rng.choice(["A", "B", "C"]), t.date(), *[float(rng.randint(-1, 1)) for _ in range(10)]))
     return spark.createDataFrame(rows, DIFF_SCHEMA)
 
 
 def brute_force_train(df, k):
-    w = Window.orderBy("datetime", *TIE_ORDER)
+    w = Window.orderBy(*TIE_ORDER)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
@@ -35,9 +35,13 @@ def multiset(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 3, 4, 7, 60])
-def test_split_equals_global_top_k(spark, n):
-    df = random_diffs(spark, n, seed=n)
+@pytest.mark.parametrize("n, step", [
+    *((n, dt.timedelta(minutes=1)) for n in (0, 1, 2, 3, 4, 7, 60)),
+    (60, dt.timedelta(microseconds=1)),  # all in the cut second
+    (61, dt.timedelta(microseconds=400_000)),
+])
+def test_split_equals_global_top_k(spark, n, step):
+    df = random_diffs(spark, n, n, step)
     split = chronological_split(df)
     k = n - (3 * n) // 10
     assert (split.n, split.k, split.test_rows) == (n, k, n - k)

@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from conftest import CANDLE_HEADER, CANDLE_LINES, TICK_HEADER, TICK_LINES, write_csv
 from pricelake.lake import Lake
+from pricelake.operators import tables
 from pricelake.plans import batch
 from pricelake.plans.serving import serve_prices
 from pricelake.sources.csv_files import import_raw, read_lake_csv
 from pricelake.sources.vendor import CANDLES, TICKS
-from pricelake.streaming.archive import ArchiveCheckpointError, start_raw_archive
+from pricelake.streaming.archive import ArchiveCheckpointError, ingest_raw_streams, start_raw_archive
 from pricelake.streaming.feeds import vendor_csv_stream
 from pricelake.streaming.speed import read_speed_sink, start_speed_layer, start_speed_view
-from pricelake.streaming.view_append import start_view_appender
+from pricelake.streaming import view_append
+from pricelake.streaming.view_append import ViewCheckpointError, batch_appender, start_view_appender
 
 
 def drain(query):
@@ -101,20 +103,75 @@ def test_speed_layer_and_malformed_cell(spark, workdir, lake):
         start_speed_view(spark, str(workdir / "tb"), bad, TICKS, available_now=True).awaitTermination()
 
 
-def test_view_appender_equals_rebuild(spark, workdir, lake):
+def tick_rows(df):
+    return sorted(tuple(row) for row in df.collect())
+
+
+def test_view_appender_equals_rebuild_after_a_crash(spark, workdir, lake, monkeypatch):
     write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES[:2])
     import_raw(spark, str(workdir / "bulk"), lake, TICKS)
     batch.build_ticks_view(spark, lake)
     feed = workdir / "feed"
+    run = lambda **options: start_view_appender(spark, str(feed), lake, TICKS, available_now=True, **options)
     write_csv(feed / "a.csv", TICK_HEADER, TICK_LINES[2:4])
-    run = lambda: start_view_appender(spark, str(feed), lake, TICKS, available_now=True)
     drain(run())
     write_csv(feed / "b.csv", TICK_HEADER, TICK_LINES[4:])
+
+    def append_and_crash(lake, layout):
+        def append(rows, batch_id):
+            monkeypatch.setattr(tables, "APPENDED", "not.shown")
+            batch_appender(lake, layout)(rows, batch_id)
+            raise RuntimeError("lost after the rows were written")
+        return append
+
+    with monkeypatch.context() as patched:
+        patched.setattr(view_append, "batch_appender", append_and_crash)
+        with pytest.raises(StreamingQueryException, match="lost after"):
+            run().awaitTermination()
+    monkeypatch.undo()
+    assert batch.view(spark, lake, TICKS).count() == 4  # what was being appended isn't shown
     drain(run())
     drain(run())
-    got = sorted(tuple(r) for r in batch.view(spark, lake, TICKS).collect())
-    assert len(got) == 5
-    assert os.path.exists(lake.checkpoint_dir("view_ticks") + "/appended/0")
+    appended = tick_rows(batch.view(spark, lake, TICKS))
+    with pytest.raises(ViewCheckpointError, match="fresh checkpoint"):
+        run(checkpoint=str(workdir / "other"))
+
+    write_csv(workdir / "bulk" / "all.csv", TICK_HEADER, TICK_LINES[2:])
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    assert appended == tick_rows(batch.build_ticks_view(spark, lake)) and len(appended) == len(TICK_LINES)
+
+
+def test_files_with_an_old_date_are_read(spark, workdir, lake):
+    write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES[:1])
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    batch.build_ticks_view(spark, lake)
+    feed = workdir / "feed"
+
+    def drain_all():
+        drain(start_raw_archive(spark, str(feed), lake, TICKS, available_now=True))
+        drain(start_speed_view(spark, str(feed), lake, TICKS, available_now=True))
+        drain(start_view_appender(spark, str(feed), lake, TICKS, available_now=True))
+
+    write_csv(feed / "a.csv", TICK_HEADER, TICK_LINES[1:2])
+    drain_all()
+    late = write_csv(feed / "late.csv", TICK_HEADER, TICK_LINES[2:3])
+    os.utime(late, (time.time() - 40 * 86400,) * 2)
+    write_csv(feed / "new.csv", TICK_HEADER, TICK_LINES[3:])
+    drain_all()
+    assert read_lake_csv(spark, lake.stream_dir("ticks"), TICKS).count() == 4
+    assert read_speed_sink(spark, lake, TICKS).count() == 4
+    assert batch.view(spark, lake, TICKS).count() == 5
+
+
+def test_both_archives_resume(spark, workdir, lake):
+    feeds = {"candles": (CANDLES, CANDLE_HEADER, CANDLE_LINES), "ticks": (TICKS, TICK_HEADER, TICK_LINES)}
+    for part in (slice(0, 2), slice(2, None)):
+        for entity, (_, header, lines) in feeds.items():
+            write_csv(workdir / entity / f"{part.start}.csv", header, lines[part])
+        for query in ingest_raw_streams(spark, lake, str(workdir / "candles"), str(workdir / "ticks"), available_now=True).values():
+            drain(query)
+    for entity, (layout, _, lines) in feeds.items():
+        assert sorted(",".join(row) for row in read_lake_csv(spark, lake.stream_dir(entity), layout).collect()) == sorted(lines)
 
 
 def test_serving_combines_batch_and_speed(spark, workdir, lake):
@@ -150,7 +207,6 @@ def test_lookup_before_any_speed_run_serves_batch_rows(spark, workdir, lake):
 
 def test_replayed_batches_add_nothing(spark, workdir, lake):
     from pricelake.streaming.archive import batch_archiver
-    from pricelake.streaming.view_append import batch_appender
 
     raw = spark.createDataFrame([tuple(line.split(",")) for line in TICK_LINES], TICKS.raw_schema)
     archive = batch_archiver(lake, TICKS)
@@ -162,7 +218,7 @@ def test_replayed_batches_add_nothing(spark, workdir, lake):
     import_raw(spark, str(workdir / "bulk"), lake, TICKS)
     base = batch.build_ticks_view(spark, lake).count()  # the import plus the archived batch
     assert base == 1 + len(TICK_LINES)
-    append = batch_appender(spark, lake, TICKS, lake.checkpoint_dir("view_ticks"))
+    append = batch_appender(lake, TICKS)
     append(raw, 0)
     append(raw, 0)
     append(raw.limit(2), 1)

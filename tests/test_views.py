@@ -33,8 +33,8 @@ def test_ticks_view_lookup(spark, workdir, lake):
 
 def test_lookup_reads_only_one_partition(spark, workdir, lake):
     build(spark, workdir, lake, CANDLES, CANDLE_HEADER, CANDLE_LINES)
-    plan = batch.mart_candles(spark, lake, "AAA", dt.date(2018, 1, 30))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "AAA" in plan and "2018-01-30" in plan
+    files = batch.mart_candles(spark, lake, "AAA", dt.date(2018, 1, 30)).inputFiles()
+    assert files and all("/assetCode=AAA/date=2018-01-30/" in file for file in files)
     assert batch.mart_candles(spark, lake, "AAA", dt.date(2018, 1, 30)).count() == 3
 
 
@@ -47,21 +47,36 @@ def test_codes_round_trip_through_partitions(spark, lake):
     assert dict(view.dtypes)["assetCode"] == "string" and dict(view.dtypes)["date"] == "date"
 
 
-def test_rebuild_drops_stale_partitions(spark, lake):
-    def dated(code, day):
-        raw = spark.createDataFrame([(code, "0", day, "090000", "1", "1")], TICKS.raw_schema)
-        return with_trade_date(parse_ticks(raw))
-    batch.write_view(spark, lake, TICKS, dated("OLD", "20250203"))
-    view = batch.write_view(spark, lake, TICKS, dated("NEW", "20250204"))
+def dated(spark, code, day):
+    raw = spark.createDataFrame([(code, "0", day, "090000", "1", "1")], TICKS.raw_schema)
+    return with_trade_date(parse_ticks(raw))
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_rebuild_drops_stale_partitions(spark, lake, mode):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    try:
+        for code, day in (("OLD", "20250203"), ("MID", "20250204"), ("NEW", "20250205")):
+            view = batch.write_view(spark, lake, TICKS, dated(spark, code, day))
+            assert [r.assetCode for r in view.collect()] == [code]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_a_failed_rebuild_leaves_the_old_view(spark, lake):
+    batch.write_view(spark, lake, TICKS, dated(spark, "OLD", "20250203"))
+    with pytest.raises(PySparkException, match="malformed <DATE>"):  # a made-up impossible day
+        batch.write_view(spark, lake, TICKS, dated(spark, "BAD", "20250230"))
+    assert [r.assetCode for r in batch.view(spark, lake, TICKS).collect()] == ["OLD"]
+    view = batch.write_view(spark, lake, TICKS, dated(spark, "NEW", "20250204"))
     assert [r.assetCode for r in view.collect()] == ["NEW"]
-    assert not any("OLD" in name for name in os.listdir(lake.view_dir("ticks")))
 
 
 def test_partition_files_are_sorted_by_time(spark, lake):
     lines = [("A", "0", "20250203", f"{h:02d}{m:02d}00", "1", "1") for h in range(9, 12) for m in (30, 10, 50)]
     raw = spark.createDataFrame(list(reversed(lines)), TICKS.raw_schema)
     batch.write_view(spark, lake, TICKS, with_trade_date(parse_ticks(raw)))
-    folder = os.path.join(lake.view_dir("ticks"), "assetCode=A", "date=2025-02-03")
+    folder = os.path.join(lake.view_dir("ticks"), "a", "appendedBatch=-1", "assetCode=A", "date=2025-02-03")
     for name in os.listdir(folder):
         if name.endswith(".parquet"):
             times = pq.read_table(os.path.join(folder, name)).column("datetime").to_pylist()
