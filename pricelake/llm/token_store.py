@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricelake.llm.huffman import canonical_code, code_lengths, pack, unpack
 from pricelake.llm.staging import new_folder, stage
@@ -22,33 +23,35 @@ SEGMENT_SCHEMA = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_to
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+def _count_ids(id_type: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), id_type), minlength=len(counts))
             found[: len(counts)] += counts
             counts = found
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
+
+    return count
 
 
-def _encode_segments(symbols: np.ndarray, lengths: np.ndarray):
+def _encode_segments(symbols: np.ndarray, lengths: np.ndarray, id_type: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, part, before = canonical_code(symbols, lengths), TaskContext.get().partitionId(), 0
-        doc_ids, texts, size = [], [], 0
+        doc_ids, texts, size, id_size = [], [], 0, np.dtype(id_type).itemsize
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), "<u4")
+            ids = np.frombuffer(b"".join(texts), id_type)
             payload, offsets = pack(ids, code, BLOCK)
-            row = [part, before, len(ids), doc_ids, [len(x) // 4 for x in texts], offsets, payload]
+            row = [part, before, len(ids), doc_ids, [len(x) // id_size for x in texts], offsets, payload]
             return pa.RecordBatch.from_arrays([pa.array([x], field.type) for x, field in zip(row, SEGMENT_SCHEMA, strict=True)], schema=SEGMENT_SCHEMA)
 
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 doc_ids.append(doc_id)
                 texts.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // id_size
                 if size >= SEGMENT_TOKENS:
                     yield segment()
                     before, doc_ids, texts, size = before + size, [], [], 0
@@ -70,12 +73,14 @@ def write_token_store(documents: DataFrame, tokenizer_path: str, path: str, chun
     ids keep a document per row.  ``max_bits`` grows to what the number of
     different ids needs.  Other columns are ignored.
     """
-    tokens = stage(tokenize(documents, tokenizer_path, chunks, end_id), new_folder(documents.sparkSession, "token-store"), "tokens")
-    counts = tokens.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n")).toPandas().to_numpy(np.int64)
+    short = Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16
+    id_type = "<u2" if short else "<u4"
+    tokens = stage(tokenize(documents, tokenizer_path, chunks, end_id, short), new_folder(documents.sparkSession, "token-store"), "tokens")
+    counts = tokens.select("ids").mapInArrow(_count_ids(id_type), "id long, n long").groupBy("id").agg(F.sum("n")).toPandas().to_numpy(np.int64)
     lengths = code_lengths(counts[:, 1], max(max_bits, len(counts).bit_length()))
     documents.sparkSession.createDataFrame([(int(i), int(n)) for i, n in zip(counts[:, 0], lengths, strict=True)], "id long, bits int").coalesce(1).write.parquet(f"{path}/code")
     ordered = tokens.select("doc_id", "ids").repartitionByRange("doc_id", F.xxhash64("ids")).sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_encode_segments(counts[:, 0], lengths), SEGMENTS).write.option("compression", "none").parquet(f"{path}/segments")
+    ordered.mapInArrow(_encode_segments(counts[:, 0], lengths, id_type), SEGMENTS).write.option("compression", "none").parquet(f"{path}/segments")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,54 +28,63 @@ TOKENS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.
 class ChunkTokenizer:
     """A ``tokenizers`` file whose ids are kept per chunk of text, as most words recur.
 
-    ``encode`` gives the ids as little-endian unsigned 32-bit integers.  Names
-    of special tokens inside a text are ordinary text.
+    ``encode`` gives each text's ids as little-endian unsigned integers of 32
+    bits, or 16 if ``short``.  Names of special tokens inside a text are
+    ordinary text.
     """
 
-    def __init__(self, path: str, chunks: str, most_kept: int = 400_000):
+    def __init__(self, path: str, chunks: str, short: bool = False, most_kept: int = 350_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._chunks = re.compile(chunks).findall
+        self._type = "H" if short else "I"
         self._most_kept = most_kept
         self._kept: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        chunks = self._chunks(text)
-        new = list(set(chunks).difference(self._kept))
-        if len(self._kept) + len(new) > self._most_kept:
-            self._kept.clear()
-            new = list(set(chunks))
-        if new:
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._kept.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found), strict=True))
-        ids = b"".join(map(self._kept.__getitem__, chunks))
-        for chunk in new:
-            if len(chunk) > 100:
-                del self._kept[chunk]
-        return ids
+        self._older: dict[str, bytes] = {}  # what was kept before, for chunks that come back
+
+    def _learn(self, chunks: set[str]) -> None:
+        if len(self._kept) > self._most_kept:
+            self._kept, self._older = {}, self._kept
+        unknown = []
+        for chunk in chunks.difference(self._kept):
+            if (ids := self._older.get(chunk)) is None:
+                unknown.append(chunk)
+            else:
+                self._kept[chunk] = ids
+        for chunk, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+            self._kept[chunk] = array(self._type, found.ids).tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        texts = iter(texts)
+        while some := [self._chunks(text) for text in islice(texts, 128)]:
+            self._learn(set().union(*some))
+            for chunks in some:
+                yield b"".join(map(self._kept.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
-def chunk_tokenizer(path: str, chunks: str) -> ChunkTokenizer:
+def chunk_tokenizer(path: str, chunks: str, short: bool) -> ChunkTokenizer:
     """One per worker process, so that later tasks find the chunks of earlier ones."""
-    return ChunkTokenizer(path, chunks)
+    return ChunkTokenizer(path, chunks, short)
 
 
-def tokenize(documents: DataFrame, tokenizer_path: str, chunks: str, end_id: int) -> DataFrame:
+def tokenize(documents: DataFrame, tokenizer_path: str, chunks: str, end_id: int, short: bool = False) -> DataFrame:
     """``doc_id, part, before, n_tokens, ids`` for every row: the ids of its whole text, then ``end_id``.
 
     ``part`` is the task that encoded the row and ``before`` the number of ids
     that task had made before it; both hold for one computed copy of the rows,
-    so write them down before use.  A null text counts as empty.
+    so write them down before use.  A null text counts as empty.  ``short`` ids
+    take 16 bits instead of 32.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    size = 2 if short else 4
+    end = end_id.to_bytes(size, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = chunk_tokenizer(tokenizer_path, chunks), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = chunk_tokenizer(tokenizer_path, chunks, short), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [tokenizer.encode(text.as_py() or "") + end for text in batch.column("text")]
-            counts = [len(x) // 4 for x in ids]
+            ids = [ids + end for ids in tokenizer.encode(text.as_py() or "" for text in batch.column("text"))]
+            counts = [len(x) // size for x in ids]
             *starts, before = accumulate(counts, initial=before)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], schema=TOKENS)
 

@@ -155,8 +155,9 @@ def test_chunks_have_the_ids_of_the_whole_text(name, chunks):
     library.encode_special_tokens = True
     mine, rng = ChunkTokenizer(tokenizer_file(name), chunks, most_kept=50), random.Random(3)
     made = ["".join(rng.choices(" \n\t\r\xa0 ab'sé1!<>|\x1c\x85", k=30)) for _ in range(1500)]
-    for text in [x for x in ODD_TEXTS if x] + made:
-        assert np.frombuffer(mine.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    texts = [x for x in ODD_TEXTS if x] + made
+    for text, ids in zip(texts, mine.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_store_round_trip(spark, tmp_path):
