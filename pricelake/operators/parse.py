@@ -53,28 +53,28 @@ def _checked_datetime(
     )
 
 
+def typed_columns(layout: VendorLayout) -> list[Column]:
+    """The typed columns of a raw row; evaluating them on a malformed cell fails the job."""
+    d, t = F.col("date"), F.col("time")
+    if layout is TICKS:
+        datetime = _checked_datetime(d, t, cells.tick_time_ok, cells.tick_datetime)
+    else:
+        datetime = _checked_datetime(d, t, cells.candle_time_ok, cells.candle_datetime)
+    numbers = [
+        cells.checked_number(F.col(raw), f"<{raw.upper()}>").alias(typed)
+        for raw, typed in zip(layout.numbers, layout.typed_numbers)
+    ]
+    return [F.col("ticker").alias("assetCode"), datetime.alias("datetime"), *numbers]
+
+
 def parse_ticks(raw: DataFrame) -> DataFrame:
     """Raw tick rows -> ``assetCode, datetime, price, vol``."""
-    d, t = F.col("date"), F.col("time")
-    return raw.select(
-        F.col("ticker").alias("assetCode"),
-        _checked_datetime(d, t, cells.tick_time_ok, cells.tick_datetime).alias("datetime"),
-        cells.checked_number(F.col("last"), "<LAST>").alias("price"),
-        cells.checked_number(F.col("vol"), "<VOL>").alias("vol"),
-    )
+    return raw.select(*typed_columns(TICKS))
 
 
 def parse_candles(raw: DataFrame) -> DataFrame:
     """Raw candle rows -> ``assetCode, datetime, open, high, low, close, vol``."""
-    d, t = F.col("date"), F.col("time")
-    return raw.select(
-        F.col("ticker").alias("assetCode"),
-        _checked_datetime(d, t, cells.candle_time_ok, cells.candle_datetime).alias("datetime"),
-        *[
-            cells.checked_number(F.col(c), f"<{c.upper()}>").alias(c)
-            for c in CANDLES.numbers
-        ],
-    )
+    return raw.select(*typed_columns(CANDLES))
 
 
 PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -98,6 +98,26 @@ def lead_diff(candles: DataFrame) -> DataFrame:
     return out.select("assetCode", "datetime", "date", *VALUES, *FUT_DIFF_COLUMNS)
 
 
+def latest_diffs(candles: DataFrame) -> DataFrame:
+    """The last row of every asset's series with its five ``_diff`` columns.
+
+    The diffs of a series of one row are null.  Rows with a null ``assetCode``
+    are left out.  Spark keeps only two rows per asset and task before the
+    shuffle, so a busy asset costs no more than any other.
+    """
+    latest_first = Window.partitionBy("assetCode").orderBy(*(F.desc(c) for c in SERIES_ORDER))
+    row = F.struct(*SERIES_ORDER)
+    ends = (
+        candles.where(F.col("assetCode").isNotNull())
+        .select("assetCode", row.alias("bar"), F.row_number().over(latest_first).alias("place"))
+        .where(F.col("place") <= 2)
+        .groupBy("assetCode")
+        .agg(F.max(F.when(F.col("place") == 1, F.col("bar"))).alias("last"), F.max(F.when(F.col("place") == 2, F.col("bar"))).alias("previous"))
+    )
+    diffs = [(F.col(f"last.{c}") - F.col(f"previous.{c}")).alias(c + "_diff") for c in VALUES]
+    return ends.select("assetCode", "last.*", *diffs)
+
+
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Rows with no null in any column and no NaN in any double; infinity stays."""
     return df.na.drop(how="any")

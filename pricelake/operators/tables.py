@@ -35,32 +35,23 @@ def _location(spark: SparkSession, table: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
-def write_partitioned_table(df: DataFrame, table: str, path: str) -> None:
-    """Replace ``table`` as a whole with ``df``, partitioned by asset and day.
+def replace_table(rows: DataFrame, table: str, path: str, partitions: tuple[str, ...] = ()) -> None:
+    """Replace ``table`` as a whole with ``rows``, written as they are.
 
     The new version is written to the one of two folders under ``path`` that the
     table does not use, under a second table name, and takes the table's name
     once it is complete.  So a build that fails leaves the table as it was, and
     a reader of the old version finishes undisturbed.  The old version's files
     stay until the next build reuses their folder.
-
-    The rows are rebalanced on ``(assetCode, date)`` so that each asset-day is
-    normally written by one task into one file, while adaptive execution splits
-    an oversized (hot) asset-day over several tasks instead of letting one task
-    take it all.  Each task sorts its rows by asset, day and time, so every file
-    of a partition is ordered by ``datetime``.
     """
-    spark = df.sparkSession
+    spark = rows.sparkSession
     fresh = table.removesuffix("`") + "_next`" if table.endswith("`") else table + "_next"
     exists = spark.catalog.tableExists(table)
     folder = "b" if exists and _location(spark, table).rstrip("/").endswith("/a") else "a"
     spark.sql(f"DROP TABLE IF EXISTS {fresh}")
     (
-        df.withColumn(BATCH, F.lit(REBUILT).cast("long"))
-        .hint("rebalance", *PARTITION_COLUMNS)
-        .sortWithinPartitions(*PARTITION_COLUMNS, "datetime")
-        .write.mode("overwrite")
-        .partitionBy(BATCH, *PARTITION_COLUMNS)
+        rows.write.mode("overwrite")
+        .partitionBy(*partitions)
         .format("parquet")
         .option("path", f"{path}/{folder}")
         .option("partitionOverwriteMode", "static")
@@ -70,6 +61,23 @@ def write_partitioned_table(df: DataFrame, table: str, path: str) -> None:
     spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
 
 
+def write_partitioned_table(df: DataFrame, table: str, path: str) -> None:
+    """Replace ``table`` as a whole with ``df``, partitioned by asset and day.
+
+    The rows are rebalanced on ``(assetCode, date)`` so that each asset-day is
+    normally written by one task into one file, while adaptive execution splits
+    an oversized (hot) asset-day over several tasks instead of letting one task
+    take it all.  Each task sorts its rows by asset, day and time, so every file
+    of a partition is ordered by ``datetime``.
+    """
+    ready = (
+        df.withColumn(BATCH, F.lit(REBUILT).cast("long"))
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .sortWithinPartitions(*PARTITION_COLUMNS, "datetime")
+    )
+    replace_table(ready, table, path, (BATCH, *PARTITION_COLUMNS))
+
+
 def last_appended_batch(spark: SparkSession, table: str) -> int:
     """The last feed batch that the table shows, -1 if none."""
     return int(_table_properties(spark, table).get(APPENDED, REBUILT))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelake.lake import Lake
 from pricelake.operators import model as forest_model
 from pricelake.operators.parse import CANDLE_COLUMNS, TICK_COLUMNS, parse, with_trade_date
+from pricelake.operators.rollup import candles_from_ticks
 from pricelake.operators.series import diff_frame
 from pricelake.operators.split import Split, chronological_split
 from pricelake.operators.tables import ensure_database, lookup, scan_table, write_partitioned_table
@@ -23,6 +24,7 @@ from pricelake.sources.csv_files import import_raw, read_raw_zone
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
 
 ENTITY_COLUMNS = {TICKS.entity: TICK_COLUMNS, CANDLES.entity: CANDLE_COLUMNS}
+TICK_CANDLES = "tick_candles"
 
 
 def write_view(spark: SparkSession, lake: Lake, layout: VendorLayout, dated: DataFrame) -> DataFrame:
@@ -55,6 +57,17 @@ def build_ticks_view(spark: SparkSession, lake: Lake) -> DataFrame:
     return build_view(spark, lake, TICKS)
 
 
+def build_candles_from_ticks(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Roll the ticks view up into the table ``tick_candles``, laid out like the candles view.
+
+    Assets delivered only as ticks can then be looked up and modelled as well.
+    The table is replaced as a whole and returned.
+    """
+    table = lake.table(TICK_CANDLES)
+    write_partitioned_table(candles_from_ticks(view(spark, lake, TICKS)), table, lake.view_dir(TICK_CANDLES))
+    return scan_table(spark, table, CANDLE_COLUMNS)
+
+
 def mart_candles(spark: SparkSession, lake: Lake, asset: str | None, day: dt.date) -> DataFrame:
     """Candles of one asset on one day from the batch view (reads one partition)."""
     return lookup(view(spark, lake, CANDLES), asset, day, CANDLE_COLUMNS)
@@ -102,6 +115,20 @@ def predict_holdout_close_change(
     return forest_model.Scored(forest_model.predict(fitted, split.holdout), fitted, in_sample=False)
 
 
+def forecast_next_close(
+    spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
+    split: Split | None = None,
+) -> DataFrame:
+    """Forecast how every asset's close changes after its latest candle.
+
+    The forest is fitted on the training 70%, as in :func:`predict_close_change`;
+    see :func:`pricelake.operators.model.forecast` for the columns.
+    """
+    split = split or candle_split(spark, lake)
+    fitted = forest_model.fit_close_change_model(split.train, seed)
+    return forest_model.forecast(fitted, view(spark, lake, CANDLES))
+
+
 @dataclass(frozen=True)
 class Refreshed:
     view: DataFrame

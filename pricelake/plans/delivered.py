@@ -13,7 +13,8 @@ folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pricelake.operators.ordering import number_by_time
 from pricelake.operators.parse import invalid_lines, parse, with_trade_date
@@ -77,3 +78,26 @@ def invalid_tick_lines(spark: SparkSession, landing: str) -> DataFrame:
 def invalid_candle_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Bulk and feed candle lines the typed parse would reject, with the first bad field."""
     return _invalid(spark, landing, CANDLES)
+
+
+def _redelivered(lines: DataFrame, layout: VendorLayout, source: str) -> DataFrame:
+    cells = [*layout.raw_columns(), *(cell.isNull() for cell in layout.raw_columns())]
+    # Two sums of 64-bit line hashes tell files apart whatever the order of their lines.
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(20,0)"))
+    files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"), total(1).alias("sum_1"), total(2).alias("sum_2"))
+    same = Window.partitionBy("lines", "sum_1", "sum_2")
+    named = files.withColumn("first_file", F.min("file_name").over(same)).where("file_name != first_file")
+    return named.select(F.lit(source).alias("source"), "file_name", "first_file", "lines")
+
+
+def redelivered_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Bulk export files whose lines another file has too: ``source, file_name, first_file, lines``.
+
+    Loading them would put every price in them into the views twice.  Files
+    match if they hold the same lines equally often, in any order, cells compared
+    as text.  ``first_file`` is the match whose name comes first; it is not
+    reported itself.  Lines are summed up to one row per file before any two
+    files are compared.
+    """
+    candles, ticks = (_redelivered(read_delivered(spark, landing, BULK_TABLES[x.entity]), x, BULK_TABLES[x.entity]) for x in (CANDLES, TICKS))
+    return candles.unionByName(ticks)

@@ -17,6 +17,7 @@ SQL_DIR = Path(pricelake.plans.__file__).parent
 JOBS = [
     "parsed_bulk_ticks", "parsed_bulk_candles", "dated_bulk_ticks", "dated_bulk_candles",
     "bulk_ticks_by_time", "bulk_candles_by_time", "invalid_tick_lines", "invalid_candle_lines",
+    "redelivered_files",
 ]
 
 
