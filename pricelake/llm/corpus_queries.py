@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables, with production parameters.
 
 Every function takes the session and the folder that holds ``documents``,
-``embeddings``, ``pages`` and ``conversations`` as Parquet, works on the whole
+``embeddings``, ``pages`` and ``benchmark`` as Parquet, works on the whole
 table and returns ids, counts and digests of what its operator made.
 """
 
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.byte_pairs import decode_ids, encode_texts
 from pricelake.llm.language import identify_languages
+from pricelake.llm.minhash import similar_documents
 from pricelake.llm.packing import pack_documents
 from pricelake.llm.quality import judge_quality
 from pricelake.llm.repeats import find_repeats, without_repeats
+from pricelake.llm.resampling import resample
 from pricelake.llm.simhash import near_duplicate_groups
 from pricelake.llm.staging import new_folder
 from pricelake.llm.token_store import read_token_store, write_token_store
@@ -83,3 +85,13 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_folder(spark, "archived-pages")
     write_archive(spark.read.parquet(f"{tables}/pages.parquet"), folder)
     return read_archive(spark, folder).drop("payload", "url")
+
+
+def similar_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate group of every document, by sets of 4-word shingles."""
+    return similar_documents(spark.read.parquet(f"{tables}/documents.parquet"), shingle_words=4)
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the 5 % drawn by it."""
+    return resample(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
