@@ -25,36 +25,64 @@ MARKS = "doc_id long, set_id binary, n_shingles long, bands array<long>, minima
 
 @cache
 def _functions() -> tuple[np.ndarray, np.ndarray]:
-    """Factors (odd) and summands of the universal hash functions ``x -> (a * x + b) mod 2**64``."""
-    drawn = np.random.default_rng(1).integers(0, 1 << 64, (2, MINIMA, 1), np.uint64)
-    return drawn[0] | np.uint64(1), drawn[1]
+    """Factors (odd) and summands of the universal hash functions ``x -> (a * x + b) mod 2**32``."""
+    drawn = np.random.default_rng(1).integers(0, 1 << 32, (2, MINIMA, 1), np.uint32)
+    return drawn[0] | np.uint32(1), drawn[1]
 
 
-def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
-    """The sorted distinct hashes of the text's shingles, words lower-cased in A-Z; a shorter text is one shingle."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    count = max(1, len(words) - shingle_words + 1)
-    shingles = map(b" ".join, zip(*(words[i : i + count] for i in range(min(shingle_words, len(words)))), strict=True))
-    return np.unique(np.fromiter(map(xxh64_intdigest, shingles, repeat(7)), np.uint64, count))
+@cache
+def _room() -> np.ndarray:
+    """Reused for the values of one block of shingles, which so stay in the processor's cache."""
+    return np.empty((MINIMA, 1024), np.uint32)
+
+
+def _spread(values: np.ndarray) -> np.ndarray:
+    """Let every bit count for all lower ones."""
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(32))
+
+
+def shingle_sets(texts: list[str | None], shingle_words: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles, words lower-cased in A-Z; a shorter text is one shingle.
+
+    Every distinct word is hashed once; shingles are hashed from their words' hashes.
+    """
+    split = [(text or "").encode().lower().split() for text in texts]
+    words, first = [word for some in split for word in some], {}
+    place = np.fromiter(map(first.setdefault, words, range(len(words))), np.int64, len(words))
+    hashes = np.empty(len(words), np.uint64)
+    hashes[list(first.values())] = np.fromiter(map(xxh64_intdigest, first, repeat(7)), np.uint64, len(first))
+    hashes, sets, start = hashes[place], [], 0
+    for some in split:
+        own = hashes[start : start + len(some)]
+        start += len(some)
+        size = min(shingle_words, len(some))
+        shingles = np.full(len(own) - size + 1 if size else 0, size, np.uint64)
+        for i in range(size):
+            shingles = _spread(shingles ^ own[i : i + len(shingles)])
+        sets.append(np.unique(shingles))
+    return sets
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of every hash function over the set, to 32 bits."""
-    factors, summands = _functions()
-    lowest = np.full(MINIMA, np.iinfo(np.uint64).max)
-    for start in range(0, len(shingles), 512):  # a block stays in the processor's cache
-        lowest = np.minimum(lowest, (factors * shingles[start : start + 512] + summands).min(axis=1))
-    return (lowest >> np.uint64(32)).astype(np.uint32)
+    """The smallest value of every hash function over the set."""
+    (factors, summands), room = _functions(), _room()
+    lowest, points = np.full(MINIMA, 0xFFFFFFFF, np.uint32), shingles.astype(np.uint32)
+    for start in range(0, len(points), room.shape[1]):
+        some = points[start : start + room.shape[1]]
+        values = room[:, : len(some)]
+        np.multiply(factors, some, out=values)
+        np.add(values, summands, out=values)
+        np.minimum(lowest, values.min(axis=1), out=lowest)
+    return lowest
 
 
 def band_keys(lowest: np.ndarray) -> np.ndarray:
-    """One key per band, from its number and its minima."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in lowest.astype(np.uint64).reshape(BANDS, BAND_ROWS).T:
-        keys = (keys ^ row) * np.uint64(0x9E3779B97F4A7C15)
-        keys ^= keys >> np.uint64(29)
+    """A key per band from its number and its minima, for every row of minima."""
+    bands = lowest.astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2])
+    for row in range(BAND_ROWS):
+        keys = _spread(keys ^ bands[:, :, row])
     return keys
 
 
@@ -66,13 +94,12 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
 def _mark(shingle_words: int):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 1000):
-                batch = whole.slice(start, 1000)
-                sets = [shingle_set(text.as_py(), shingle_words) for text in batch.column("text")]
-                lowest = [minima(x) if len(x) else np.empty(0, np.uint32) for x in sets]
+            for start in range(0, len(whole), 250):
+                batch = whole.slice(start, 250)
+                sets = shingle_sets(batch.column("text").to_pylist(), shingle_words)
                 names = [hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets]
-                bands = [band_keys(x) if len(x) else np.empty(0, np.uint64) for x in lowest]
-                columns = [batch.column("doc_id"), pa.array(names, pa.binary()), pa.array(map(len, sets), pa.int64()), _lists(bands, np.int64), _lists(lowest, np.int32), _lists(sets, np.int64)]
+                lowest = np.array([minima(x) for x in sets])
+                columns = [batch.column("doc_id"), pa.array(names, pa.binary()), pa.array(map(len, sets), pa.int64()), _lists(list(band_keys(lowest)), np.int64), _lists(list(lowest), np.int32), _lists(sets, np.int64)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "n_shingles", "bands", "minima", "shingles"])
 
     return mark
