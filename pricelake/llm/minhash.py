@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import repeat
 
@@ -16,11 +16,11 @@ from xxhash import xxh64_intdigest
 from pricelake.llm.components import connected_components
 from pricelake.llm.staging import new_folder, stage
 
-BANDS, BAND_ROWS = 40, 5  # a pair at similarity 0.8 shares no band once in 8 million
+BANDS, BAND_ROWS = 32, 4  # a pair at similarity 0.8 shares no band once in 20 million
 MINIMA = BANDS * BAND_ROWS
-LEAST_AGREEING = 126  # of 200 minima: six standard deviations under what similarity 0.8 gives
 
-MARKS = "doc_id long, set_id binary, n_shingles long, bands array<long>, minima array<int>, shingles array<long>"
+MARKS = "doc_id long, set_id binary, n_shingles long, bands array<long>, signature binary, text string"
+LINKS = "node binary, other binary"
 
 
 @cache
@@ -86,25 +86,51 @@ def band_keys(lowest: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, kind), *(array.view(kind) for array in arrays)]))
-
-
 def _mark(shingle_words: int):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 250):
                 batch = whole.slice(start, 250)
                 sets = shingle_sets(batch.column("text").to_pylist(), shingle_words)
-                names = [hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets]
                 lowest = np.array([minima(x) for x in sets])
-                columns = [batch.column("doc_id"), pa.array(names, pa.binary()), pa.array(map(len, sets), pa.int64()), _lists(list(band_keys(lowest)), np.int64), _lists(list(lowest), np.int32), _lists(sets, np.int64)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "n_shingles", "bands", "minima", "shingles"])
+                names = pa.array([hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets], pa.binary())
+                bands = pa.ListArray.from_arrays(np.arange(0, (len(sets) + 1) * BANDS, BANDS, np.int32), band_keys(lowest).view(np.int64).ravel())
+                signatures = pa.array([x.tobytes() for x in lowest.astype(np.uint8)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), names, pa.array(map(len, sets), pa.int64()), bands, signatures, batch.column("text")], names=["doc_id", "set_id", "n_shingles", "bands", "signature", "text"])
 
     return mark
 
 
+def _both(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list, list]]:
+    for whole in batches:
+        for start in range(0, len(whole), 250):
+            batch = whole.slice(start, 250)
+            yield batch.select(["node", "other"]), batch.column(f"node_{column}").to_pylist(), batch.column(f"other_{column}").to_pylist()
+
+
+def _likely(percent: int):
+    share = percent / 100
+    least = MINIMA * share - 6 * (MINIMA * share * (1 - share)) ** 0.5  # six standard deviations under what is expected
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, one, two in _both(batches, "signature"):
+            agreeing = np.frombuffer(b"".join(one), np.uint8) == np.frombuffer(b"".join(two), np.uint8)
+            yield pairs.filter(pa.array(agreeing.reshape(-1, MINIMA).sum(axis=1) >= least))
+
+    return likely
+
+
+def _similar(percent: int, shingle_words: int):
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, one, two in _both(batches, "text"):
+            texts = list(dict.fromkeys(one + two))
+            sets = dict(zip(texts, shingle_sets(texts, shingle_words), strict=True))
+            shared = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(one, two, strict=True)]
+            yield pairs.filter(pa.array([100 * n >= percent * (len(sets[a]) + len(sets[b]) - n) for n, a, b in zip(shared, one, two, strict=True)], pa.bool_()))
+
+    return similar
+
+
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Add size and ``column`` of both sets of every pair."""
     for side in ("node", "other"):
@@ -112,26 +138,27 @@ def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``node, other``) whose sets share at least ``percent`` of their union.
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The pairs (``node, other``) whose full shingle sets share at least ``percent`` of their union.
 
-    Sizes and signatures sort out most others before any full set is moved.
+    Sizes and signatures sort out most others before any text is moved.
     """
-    smaller, larger = F.least("node_size", "other_size"), F.greatest("node_size", "other_size")
-    likely = _with_both(pairs, sets, "minima").where((100 * smaller >= percent * larger) & (F.size(F.array_intersect("node_minima", "other_minima")) >= LEAST_AGREEING * percent // 80))
-    shared = F.size(F.array_intersect("node_shingles", "other_shingles"))
-    return _with_both(likely.select("node", "other"), sets, "shingles").where(100 * shared >= percent * (F.col("node_size") + F.col("other_size") - shared)).select("node", "other")
+    fitting = 100 * F.least("node_size", "other_size") >= percent * F.greatest("node_size", "other_size")
+    likely = _with_both(pairs, sets, "signature").where(fitting).mapInArrow(_likely(percent), LINKS)
+    return _with_both(likely, sets, "text").mapInArrow(_similar(percent, shingle_words), LINKS)
 
 
 def _ordered(one: str, two: str) -> list:
     return [F.least(one, two).alias("node"), F.greatest(one, two).alias("other")]
 
 
-def linked_groups(buckets: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def linked_groups(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
     """``node, component`` of all sets that are linked to another one.
 
-    ``buckets`` has a row per band key and set (``band, node``).  A large group
-    of near copies shares its keys, so pairs within a bucket are not all tried.
+    ``shared`` has a row per band key and set (``band, node, size``), ``size``
+    being the number of sets with that key; ``confirm`` keeps the pairs that are
+    links.  A large group of near copies shares its keys, so pairs within a
+    bucket are not all tried.
     First every member meets the bucket's lead, the set that meets most others
     over all bands: in practice the text the others were made from.  Then only
     members outside the lead's component are tried, against members of other
@@ -140,17 +167,16 @@ def linked_groups(buckets: DataFrame, sets: DataFrame, percent: int, folder: str
     different components.  So every pair that shares a bucket is either tried or
     already connected.
     """
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stage(buckets.join(sizes, "band"), folder, "buckets")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     ranked = stage(shared.select("band", "node").join(met, "node"), folder, "ranked")
     leads = ranked.groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("lead"))
     members = stage(ranked.join(leads, "band").where("node != lead"), folder, "members-0")
     pairs, links, step, width = members.select(*_ordered("node", "lead")).distinct(), None, 0, 16
     while True:
-        found = stage(confirmed(pairs, sets, percent), folder, f"links-{step}")
-        links = found if links is None else links.union(found)
-        groups = connected_components(links, f"{folder}/groups-{step}")
+        found = stage(confirm(pairs), folder, f"links-{step}")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected_components(links, f"{folder}/groups-{step}")
         own = groups.select("node", "component")
         of_lead = groups.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
         placed = members.select("band", "node", "met", "lead").join(own, "node", "left").join(of_lead, "lead", "left")
@@ -172,7 +198,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     ``percent`` of their union; ``component_id`` is the smallest ``doc_id``
     reachable over links and ``kept`` tells whether it is the row's own.
     Links are confirmed on the full sets.  A pair is proposed if it agrees in
-    one of 40 bands of 5 minima each.  Texts with equal sets are one node
+    one of 32 bands of 4 minima each.  Texts with equal sets are one node
     throughout, so exact copies cost no pairs.
 
     Null and word-less texts have no shingles and are linked with nothing.  Rows
@@ -185,9 +211,12 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     marked = stage(source.mapInArrow(_mark(shingle_words), MARKS), folder, "marks")
     distinct = stage(marked.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), folder, "distinct")
     buckets = distinct.select(F.explode("bands").alias("band"), F.col("set_id").alias("node"))
-    busy = buckets.join(buckets.groupBy("band").count().where("count > 1"), "band").select(F.col("node").alias("set_id")).distinct()
-    sets = marked.join(busy, "set_id", "left_semi").groupBy(F.col("set_id").alias("node")).agg(*(F.first(x).alias(x) for x in ("n_shingles", "minima", "shingles")))
-    groups = linked_groups(buckets, stage(sets, folder, "sets"), percent, folder)
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stage(buckets.join(sizes, "band"), folder, "buckets")
+    busy = stage(shared.select(F.col("node").alias("set_id")).distinct(), folder, "busy")
+    sets = marked.join(busy, "set_id", "left_semi").groupBy(F.col("set_id").alias("node")).agg(*(F.first(x).alias(x) for x in ("n_shingles", "signature", "text")))
+    sets = stage(sets, folder, "sets")
+    groups = linked_groups(shared, lambda pairs: confirmed(pairs, sets, percent, shingle_words), folder)
     member = distinct.select("set_id", "first_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     group_of = member.join(first, "component").select("set_id", "component_id")

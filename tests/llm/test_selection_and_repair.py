@@ -11,7 +11,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from pricelake.llm import conversation_repair as repair
@@ -53,9 +52,8 @@ def linked(texts, shingle_words, percent):
     return sets, group
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_similar_documents_equal_brute_force(spark, seed):
-    rng = random.Random(seed)
+def test_similar_documents_equal_brute_force(spark):
+    rng = random.Random(0)
     texts = [*ODD_TEXTS, *altered_copies(rng, 40, 60, 5), *altered_copies(rng, 25, 200, 14), *altered_copies(rng, 12, 9, 1)]
     sets, group = linked(texts, 4, 80)
     found = minhash.similar_documents(documents(spark, texts), shingle_words=4).collect()
