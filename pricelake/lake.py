@@ -4,6 +4,7 @@ A lake lives under one root on any Hadoop-compatible file system::
 
     <root>/raw/<entity>/import/          bulk vendor files, replaced by each import
     <root>/raw/<entity>/stream/<batch>/  one folder per archived micro-batch
+    <root>/raw/<entity>/merged/<range>/  archived micro-batches merged into large files
     <root>/views/<entity>/               typed table, partitioned by assetCode/date
     <root>/speed/<entity>/               default sink of the typed speed streams
     <root>/checkpoints/<query>/          streaming checkpoints, outside the raw zone
@@ -43,6 +44,9 @@ class Lake:
     def stream_dir(self, entity: str) -> str:
         return self._join("raw", entity, "stream")
 
+    def merged_dir(self, entity: str) -> str:
+        return self._join("raw", entity, "merged")
+
     def view_dir(self, entity: str) -> str:
         return self._join("views", entity)
 

@@ -30,7 +30,7 @@ DIFF_FRAME_COLUMNS = (
 )
 
 
-def _hour_bucket() -> Column:
+def hour_bucket() -> Column:
     """Hours since 1970-01-01 on the zone-less wall clock; rises with datetime."""
     day = F.datediff(F.to_date("datetime"), F.lit("1970-01-01").cast("date"))
     return day.cast("long") * 24 + F.hour("datetime")
@@ -46,7 +46,7 @@ def with_neighbour_diffs(candles: DataFrame, lag: bool = True, lead: bool = True
     row = F.struct(*SERIES_ORDER)
     rows = candles.select(
         "assetCode", *SERIES_ORDER, "date",
-        _hour_bucket().alias("_bucket"), F.lit(0).alias("_halo"),
+        hour_bucket().alias("_bucket"), F.lit(0).alias("_halo"),
     )
     # One row per asset-hour: its first and last bar (a struct compares field by
     # field, in series order), then each hour's neighbours' edge bars.
@@ -57,7 +57,7 @@ def with_neighbour_diffs(candles: DataFrame, lag: bool = True, lead: bool = True
     if lead:
         sides.append(F.struct(F.lit(1).alias("tag"), F.col("_next").alias("bar")))
     halo = (
-        candles.groupBy("assetCode", _hour_bucket().alias("_bucket"))
+        candles.groupBy("assetCode", hour_bucket().alias("_bucket"))
         .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
         .select(
             "assetCode", "_bucket",

@@ -84,7 +84,9 @@ def chronological_split(diff: DataFrame, holdout_ratio: Fraction | str | float =
         if before + count >= k:
             break
         before += count
-    second = F.date_trunc("second", "datetime").cast("timestamp_ntz")
+    # Truncation functions pass through the session's time zone; this does not.
+    fraction = F.extract(F.lit("SECOND"), F.col("datetime")) % 1
+    second = F.col("datetime") - F.make_dt_interval(secs=fraction)
     per_second = _histogram(frame.where(F.col("date") == F.lit(day)), second)
     for cut, count in per_second:
         if before + count >= k:

@@ -35,6 +35,16 @@ def _location(spark: SparkSession, table: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
+def _fresh_name(table: str) -> str:
+    return table.removesuffix("`") + "_next`" if table.endswith("`") else table + "_next"
+
+
+def finish_replacement(spark: SparkSession, table: str) -> None:
+    """Give a complete new version the table's name if a replacement stopped just before that."""
+    if not spark.catalog.tableExists(table) and spark.catalog.tableExists(_fresh_name(table)):
+        spark.sql(f"ALTER TABLE {_fresh_name(table)} RENAME TO {table}")
+
+
 def replace_table(rows: DataFrame, table: str, path: str, partitions: tuple[str, ...] = ()) -> None:
     """Replace ``table`` as a whole with ``rows``, written as they are.
 
@@ -45,7 +55,8 @@ def replace_table(rows: DataFrame, table: str, path: str, partitions: tuple[str,
     stay until the next build reuses their folder.
     """
     spark = rows.sparkSession
-    fresh = table.removesuffix("`") + "_next`" if table.endswith("`") else table + "_next"
+    finish_replacement(spark, table)
+    fresh = _fresh_name(table)
     exists = spark.catalog.tableExists(table)
     folder = "b" if exists and _location(spark, table).rstrip("/").endswith("/a") else "a"
     spark.sql(f"DROP TABLE IF EXISTS {fresh}")
@@ -58,7 +69,7 @@ def replace_table(rows: DataFrame, table: str, path: str, partitions: tuple[str,
         .saveAsTable(fresh)
     )
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    finish_replacement(spark, table)
 
 
 def write_partitioned_table(df: DataFrame, table: str, path: str) -> None:
@@ -104,6 +115,7 @@ def scan_table(spark: SparkSession, table: str, columns: tuple[str, ...]) -> Dat
     stays text), never re-inferred from folder names.  Batches that are still
     being appended are left out.
     """
+    finish_replacement(spark, table)
     return spark.table(table).where(F.col(BATCH) <= last_appended_batch(spark, table)).select(*columns, "date")
 
 

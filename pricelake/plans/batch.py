@@ -20,7 +20,8 @@ from pricelake.operators.rollup import candles_from_ticks
 from pricelake.operators.series import diff_frame
 from pricelake.operators.split import Split, chronological_split
 from pricelake.operators.tables import ensure_database, lookup, scan_table, write_partitioned_table
-from pricelake.sources.csv_files import import_raw, read_raw_zone
+from pricelake.sources.csv_files import import_raw
+from pricelake.sources.raw_zone import read_raw_zone
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
 
 ENTITY_COLUMNS = {TICKS.entity: TICK_COLUMNS, CANDLES.entity: CANDLE_COLUMNS}
@@ -89,21 +90,23 @@ def candle_split(spark: SparkSession, lake: Lake) -> Split:
 
 def predict_close_change(
     spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
-    split: Split | None = None,
+    split: Split | None = None, partitions: int = forest_model.DEFAULT_PARTITIONS,
 ) -> forest_model.Scored:
     """Fit the forest on the earliest 70% of diff rows and score those same rows.
 
     The scores are in-sample (``Scored.in_sample``), as the rows trained the
     model; :func:`predict_holdout_close_change` scores the later 30%.
+    ``partitions`` is the number of tasks that share the training rows; raise it
+    with their number (see :func:`pricelake.operators.model.fit_close_change_model`).
     """
     split = split or candle_split(spark, lake)
-    fitted = forest_model.fit_close_change_model(split.train, seed)
+    fitted = forest_model.fit_close_change_model(split.train, seed, partitions)
     return forest_model.Scored(forest_model.predict(fitted, split.train), fitted, in_sample=True)
 
 
 def predict_holdout_close_change(
     spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
-    split: Split | None = None,
+    split: Split | None = None, partitions: int = forest_model.DEFAULT_PARTITIONS,
 ) -> forest_model.Scored:
     """Fit on the training 70% and score the hold-out 30% (out of sample).
 
@@ -111,13 +114,13 @@ def predict_holdout_close_change(
     period, so the split leaks one bar per asset across the cut.
     """
     split = split or candle_split(spark, lake)
-    fitted = forest_model.fit_close_change_model(split.train, seed)
+    fitted = forest_model.fit_close_change_model(split.train, seed, partitions)
     return forest_model.Scored(forest_model.predict(fitted, split.holdout), fitted, in_sample=False)
 
 
 def forecast_next_close(
     spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
-    split: Split | None = None,
+    split: Split | None = None, partitions: int = forest_model.DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Forecast how every asset's close changes after its latest candle.
 
@@ -125,7 +128,7 @@ def forecast_next_close(
     see :func:`pricelake.operators.model.forecast` for the columns.
     """
     split = split or candle_split(spark, lake)
-    fitted = forest_model.fit_close_change_model(split.train, seed)
+    fitted = forest_model.fit_close_change_model(split.train, seed, partitions)
     return forest_model.forecast(fitted, view(spark, lake, CANDLES))
 
 
@@ -136,11 +139,14 @@ class Refreshed:
     split: Split
 
 
-def refresh_and_predict(spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED) -> Refreshed:
+def refresh_and_predict(
+    spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
+    partitions: int = forest_model.DEFAULT_PARTITIONS,
+) -> Refreshed:
     """Rebuild the candles view from the raw zone, then fit and score in one call."""
     candles = build_candles_view(spark, lake)
     split = chronological_split(diff_frame(candles))
-    return Refreshed(candles, predict_close_change(spark, lake, seed, split), split)
+    return Refreshed(candles, predict_close_change(spark, lake, seed, split, partitions), split)
 
 
 @dataclass(frozen=True)
@@ -155,13 +161,16 @@ def _count_row(df: DataFrame, name: str, key: str = "name", value: str = "rows")
     return df.agg(F.count(F.lit(1)).alias(value)).select(F.lit(name).alias(key), value)
 
 
-def batch_layer_refresh(spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED) -> BatchRefresh:
+def batch_layer_refresh(
+    spark: SparkSession, lake: Lake, seed: int = forest_model.DEFAULT_SEED,
+    partitions: int = forest_model.DEFAULT_PARTITIONS,
+) -> BatchRefresh:
     """Rebuild the candles view and predict from it, then rebuild the ticks view.
 
     ``summary`` has one row per product: ``candles`` and ``ticks`` with their
     table sizes, and ``predictions`` with the number of scored training rows.
     """
-    refreshed = refresh_and_predict(spark, lake, seed)
+    refreshed = refresh_and_predict(spark, lake, seed, partitions)
     ticks = build_ticks_view(spark, lake)
     # The condition holds for every score and makes Spark compute them.
     predictions = _count_row(refreshed.scored.predictions.where(~F.isnan("prediction")), "predictions")

@@ -6,9 +6,10 @@ good line and says of every other one what is wrong with it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.functions.cells import csv_cells
 from pricelake.lake import Lake
 from pricelake.operators.lineage import materialize
 from pricelake.operators.parse import CANDLE_COLUMNS, first_bad_field, parse, typed_columns, with_trade_date
@@ -19,18 +20,6 @@ from pricelake.sources.vendor import CANDLES, TICKS
 
 QUARANTINE = "quarantine"
 REPORT = ("line_id", "file_name", "entity", "field")
-# A comma and the cell behind it, in double quotes or plain.
-CELL = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
-
-
-def csv_cells(line: Column) -> Column:
-    """The cells of a CSV line as an array; an empty cell is null."""
-
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(cell.rlike('^".*"$'), inner).otherwise(cell), F.lit(""))
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CELL), F.lit(1)), unquoted)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

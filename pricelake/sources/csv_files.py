@@ -11,8 +11,10 @@ file scan, and a bulk import is a scan followed by a write, with no shuffle.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +52,26 @@ def _header_cells(line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])))
 
 
+def _as_pattern(path: str) -> str:
+    """The path of one file as a reader takes it: decoded, and no character of it a wildcard."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(path))
+
+
 def _file_headers(spark: SparkSession, paths: list[str], layout: VendorLayout, recursive: bool) -> DataFrame:
     """``path, header`` (first line) of every file with a line; fails if one lacks a vendor column."""
     reader = spark.read.options(**TREE_OPTIONS) if recursive else spark.read
-    first_lines = (
+    lines = (
         reader.text(paths)
         .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
         .where("start = 0")  # one task reads this part of the file, from its first line on
-        .groupBy("path").agg(F.first("value").alias("header"))
+        .withColumn("line", F.monotonically_increasing_id())
+    )
+    # Lines that could be no header share one group per file, so the scan keeps
+    # a number or two per file and sorts nothing.
+    could_be = F.when(F.col("value").contains("<"), F.col("value"))
+    first_lines = (
+        lines.groupBy("path", could_be.alias("header")).agg(F.min("line").alias("line"))
+        .groupBy("path").agg(F.coalesce(F.min_by("header", "line"), F.lit("")).alias("header"))
     )
     headers = materialize(first_lines)
     cells = F.split(F.translate("header", '"', ""), ",")
@@ -93,25 +107,26 @@ def read_vendor_csv(
             reader = reader.options(**TREE_OPTIONS) if recursive else reader
             files = paths
         else:  # as many paths as a file index holds
-            files = [row.path for row in headers.where(F.col("header") == header).select("path").collect()]
+            files = [_as_pattern(row.path) for row in headers.where(F.col("header") == header).select("path").collect()]
         parts.append(layout.from_file_columns(reader.csv(files)))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], layout.raw_schema)
 
 
-def read_lake_csv(spark: SparkSession, path: str, layout: VendorLayout) -> DataFrame:
-    """Read every ``*.csv`` file under a lake folder, at any depth, as raw text.
+def read_lake_csv(spark: SparkSession, paths: str | Sequence[str], layout: VendorLayout) -> DataFrame:
+    """Read every ``*.csv`` file under one or more lake folders, at any depth, as raw text.
 
     Lake files are written by :func:`write_vendor_csv`, always in vendor order,
     so the schema is declared rather than inferred: an empty or missing-batch
     folder reads as empty, as does a folder that does not exist yet, and a file
     whose header is not exactly the vendor header fails the read.
     """
-    if "*" not in path and not fs.exists(spark, path):
+    there = [path for path in _as_list(paths) if "*" in path or fs.exists(spark, path)]
+    if not there:
         return spark.createDataFrame([], layout.raw_schema)
     return layout.from_file_columns(
         spark.read.options(**READ_OPTIONS).options(**TREE_OPTIONS)
         .schema(layout.file_schema)
-        .csv(path)
+        .csv(there)
     )
 
 
@@ -120,11 +135,6 @@ def write_vendor_csv(raw: DataFrame, path: str, layout: VendorLayout, mode: str)
     layout.to_file_columns(raw).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_raw_zone(spark: SparkSession, lake: Lake, layout: VendorLayout) -> DataFrame:
-    """The entity's whole raw zone: the import folder and every archived batch."""
-    return read_lake_csv(spark, lake.raw_dir(layout.entity), layout)
-
-
 def import_raw(
     spark: SparkSession, sources: str | Sequence[str], lake: Lake, layout: VendorLayout,
     recursive: bool = False,

@@ -29,6 +29,12 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in ``path``; none if it does not exist."""
+    fs, jpath = _resolve(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parents included), replacing any old one."""
     fs, jpath = _resolve(spark, path)

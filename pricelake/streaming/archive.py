@@ -7,6 +7,9 @@ the same folder with the same rows: nothing is lost or doubled across stops
 and restarts.  The checkpoint must live outside the raw zone, and a fresh
 checkpoint is refused while the archive already holds batches (it would start
 numbering at 0 again and read every file a second time).
+
+Folders pile up with every trigger; merge them from time to time with
+:func:`pricelake.sources.raw_zone.compact_raw_archive`.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def _check_checkpoint(spark: SparkSession, lake: Lake, layout: VendorLayout, che
     if (fs.qualified(spark, checkpoint).rstrip("/") + "/").startswith(raw):
         raise ArchiveCheckpointError(f"checkpoint {checkpoint} lies inside the raw zone {raw}")
     fresh = not fs.has_data_files(spark, checkpoint + "/offsets")
-    if fresh and fs.has_data_files(spark, lake.stream_dir(layout.entity)):
+    if fresh and any(fs.has_data_files(spark, folder) for folder in (lake.stream_dir(layout.entity), lake.merged_dir(layout.entity))):
         raise ArchiveCheckpointError(
             f"refusing a fresh checkpoint {checkpoint}: the archive "
             f"{lake.stream_dir(layout.entity)} already holds batches"

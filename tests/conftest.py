@@ -18,6 +18,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.shuffle.spill.numElementsForceSpillThreshold", "5000")  # as sorts of large tables do
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,8 +5,9 @@ import pytest
 from conftest import CANDLE_HEADER, CANDLE_LINES, TICK_HEADER, TICK_LINES, write_csv
 from pricelake.plans import batch
 from pricelake.sources.csv_files import (
-    import_raw, read_lake_csv, read_raw_zone, read_vendor_csv, write_vendor_csv,
+    import_raw, read_lake_csv, read_vendor_csv, write_vendor_csv,
 )
+from pricelake.sources.raw_zone import read_raw_zone
 from pricelake.sources.vendor import CANDLES, TICKS
 
 
@@ -117,3 +118,18 @@ def test_folders_without_files_read_as_empty(spark, workdir, lake):
     (workdir / "none").mkdir()
     assert read_vendor_csv(spark, str(workdir / "none"), TICKS).count() == 0
     assert read_lake_csv(spark, lake.stream_dir("ticks"), TICKS).count() == 0
+
+
+def test_headers_are_found_when_a_sort_spills(spark, workdir):
+    for i in range(4):
+        write_csv(workdir / "v" / f"{i}.csv", TICK_HEADER, [f"AAA,0,20250203,090000,{k},{i}" for k in range(9000)])
+    assert read_vendor_csv(spark, str(workdir / "v"), TICKS).count() == 4 * 9000
+
+
+def test_two_column_orders_in_files_of_any_name(spark, workdir):
+    names = ["a b.csv", "a[1].csv", "a%20b.csv", "{x,y}*?.csv", "ü+&#.csv"]
+    for i, name in enumerate(names):
+        write_csv(workdir / "v" / name, "<VOL>,<LAST>,<TIME>,<DATE>,<PER>,<TICKER>", [f"{i},2.5,090001,20250203,0,BBB"])
+    write_csv(workdir / "v" / "a1.csv", TICK_HEADER, ["AAA,0,20250203,090000,1.5,7"])
+    got = rows(read_vendor_csv(spark, str(workdir / "v"), TICKS))
+    assert got == [("AAA", "0", "20250203", "090000", "1.5", "7"), *(("BBB", "0", "20250203", "090001", "2.5", str(i)) for i in range(len(names)))]

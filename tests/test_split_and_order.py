@@ -55,6 +55,23 @@ def test_split_equals_global_top_k(spark, n, step):
         assert split.last_train_datetime is None or split.last_train_datetime <= split.first_test_datetime
 
 
+def test_split_is_the_same_in_every_time_zone(spark):
+    """Bars from 02:00 to 03:40 on a day when New York's clocks leave that hour out."""
+    start = dt.datetime(2025, 3, 9, 2)
+    rows = [(start + dt.timedelta(minutes=i), "A", start.date(), *[float(i)] * 10) for i in range(101)]
+    df = spark.createDataFrame(rows, DIFF_SCHEMA)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for some in (df, df.where("datetime < '2025-03-09 02:45'")):
+            n = some.count()
+            split = chronological_split(some)
+            assert multiset(split.train) == multiset(brute_force_train(some, train_size(n)))
+            assert split.holdout.count() == n - train_size(n)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_train_size_is_exact():
     assert [train_size(n) for n in range(11)] == [0, 1, 2, 3, 3, 4, 5, 5, 6, 7, 7]
     big = 10**18 + 7

@@ -13,6 +13,7 @@ from pricelake.operators import tables
 from pricelake.plans import batch
 from pricelake.plans.serving import serve_prices
 from pricelake.sources.csv_files import import_raw, read_lake_csv
+from pricelake.sources.raw_zone import compact_raw_archive, read_archive, read_raw_zone, replaced_folders
 from pricelake.sources.vendor import CANDLES, TICKS
 from pricelake.streaming.archive import ArchiveCheckpointError, ingest_raw_streams, start_raw_archive
 from pricelake.streaming.feeds import vendor_csv_stream
@@ -82,9 +83,69 @@ def test_stream_source_declared_schema_and_header_check(spark, workdir):
     write_csv(feed / "b.csv", CANDLE_HEADER, CANDLE_LINES[4:])
     drain(run())
     assert spark.read.parquet(str(sink)).count() == len(CANDLE_LINES)
-    write_csv(feed / "c.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<HIGH>,<OPEN>,<LOW>,<CLOSE>,<VOL>", CANDLE_LINES[:1])
-    with pytest.raises(StreamingQueryException, match="c.csv"):
+    # made-up deliveries without <VOL>, and with a line that is cut short
+    write_csv(feed / "c.csv", "<TICKER>,<PER>,<DATE>,<TIME>,<HIGH>,<OPEN>,<LOW>,<CLOSE>", CANDLE_LINES[:1])
+    with pytest.raises(StreamingQueryException, match="c.csv lacks <VOL>"):
         run().awaitTermination()
+    write_csv(feed / "c.csv", CANDLE_HEADER, ["AAA,1,20180130"])
+    with pytest.raises(StreamingQueryException, match="c.csv: AAA,1,20180130"):
+        run().awaitTermination()
+
+
+def test_feeds_are_read_by_column_name(spark, workdir, lake):
+    write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES[:1])
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    batch.build_ticks_view(spark, lake)
+    feed = workdir / "feed"
+    write_csv(feed / "a.csv", TICK_HEADER, ["AAA,0,20250203,090000, 1.5 ,7", ",0,20250203,090000,1,1"])
+    (feed / "b.csv").write_text('"<VOL>","<LAST>",<TIME>,<DATE>,<EXTRA>,<PER>,<TICKER>\r\n8,2.5,090001,20250203,x,0,"B,""B"\r\n')
+    (feed / "empty.csv").write_text("")
+    drain(start_raw_archive(spark, str(feed), lake, TICKS, available_now=True))
+    drain(start_speed_view(spark, str(feed), lake, TICKS, available_now=True))
+    drain(start_view_appender(spark, str(feed), lake, TICKS, available_now=True))
+    assert {tuple(row) for row in read_archive(spark, lake, TICKS).collect()} == {
+        ("AAA", "0", "20250203", "090000", " 1.5 ", "7"), (None, "0", "20250203", "090000", "1", "1"), ('B,"B', "0", "20250203", "090001", "2.5", "8"),
+    }
+    typed = {("AAA", 1.5, 7.0), (None, 1.0, 1.0), ('B,"B', 2.5, 8.0)}
+    assert {(r.assetCode, r.price, r.vol) for r in read_speed_sink(spark, lake, TICKS).collect()} == typed
+    assert {(r.assetCode, r.price, r.vol) for r in batch.view(spark, lake, TICKS).where("date > '2020-01-01'").collect()} == typed
+
+
+def test_merged_archive_holds_every_line_once(spark, workdir, lake, monkeypatch):
+    feed = workdir / "feed"
+    archive = lambda: drain(start_raw_archive(spark, str(feed), lake, TICKS, available_now=True, max_files_per_trigger=1))
+    held = lambda: sorted((tuple(row) for row in read_raw_zone(spark, lake, TICKS).collect()), key=repr)
+    files = lambda: len(read_raw_zone(spark, lake, TICKS).inputFiles())
+    write_csv(workdir / "bulk" / "t.csv", TICK_HEADER, TICK_LINES)
+    import_raw(spark, str(workdir / "bulk"), lake, TICKS)
+    for i, line in enumerate([*TICK_LINES, 'x"y ,, 20250203,090000, 1 ,7']):
+        write_csv(feed / f"{i}.csv", TICK_HEADER, [line, line])
+    archive()
+    before, many = held(), files()
+    assert len(before) == 17
+
+    def stop(*_, **__):
+        raise RuntimeError("lost")
+
+    for step in ("write_vendor_csv", "fs.touch"):  # an interruption before and after the merged files are complete
+        with monkeypatch.context() as patched:
+            patched.setattr(f"pricelake.sources.raw_zone.{step}", stop)
+            with pytest.raises(RuntimeError, match="lost"):
+                compact_raw_archive(spark, lake, TICKS)
+        assert held() == before
+    reading = read_raw_zone(spark, lake, TICKS)
+    assert compact_raw_archive(spark, lake, TICKS) == 5
+    assert held() == before and reading.count() == 17 and files() < many
+    assert compact_raw_archive(spark, lake, TICKS) == 0 and held() == before
+    assert len(replaced_folders(spark, lake, TICKS)) == 5
+
+    for i in range(3):
+        write_csv(feed / f"later{i}.csv", TICK_HEADER, TICK_LINES[:1])
+    archive()
+    assert len(held()) == 20
+    assert compact_raw_archive(spark, lake, TICKS) == 3 and len(held()) == 20
+    with pytest.raises(ArchiveCheckpointError, match="fresh checkpoint"):
+        start_raw_archive(spark, str(feed), lake, TICKS, checkpoint=str(workdir / "other"), available_now=True)
 
 
 def test_speed_layer_and_malformed_cell(spark, workdir, lake):
