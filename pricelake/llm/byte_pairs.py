@@ -109,12 +109,13 @@ class Transducer:
             self._restart()
         state, moves, ids, waiting = 0, self._moves, [], []
         for byte in piece:
-            move = moves.get(state << 8 | byte)
-            if move is None:
+            try:
+                move = moves[state << 8 | byte]
+            except KeyError:
                 move = self._move(state, byte)
             state = move >> 33
             waiting.append(move & 0xFFFFFFFF)
-            if move & 1 << 32:
+            if move & 1 << 32 and len(waiting) > 63:  # short pieces are settled at once
                 ids += self._settle(waiting)
                 waiting = []
         return ids + self._settle(waiting)
@@ -132,41 +133,63 @@ class BytePairs:
     """A file of ranks (base64 token and rank per line) with its split pattern.
 
     The pattern must split the chunks of ``SPACED_CHUNKS`` as it splits the text.
+    Ids of chunks and of their pieces are kept, as most recur.
     """
 
-    def __init__(self, path: str, pattern: str, most_kept: int = 300_000):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._transducer = Transducer(ranks)
+    def __init__(self, path: str, pattern: str, most_kept: int = 150_000):
+        self._transducer = Transducer(read_ranks(path))
         self._chunks, self._pieces = re.compile(SPACED_CHUNKS).findall, regex.compile(pattern).findall
-        self._most_kept, self._kept = most_kept, {}
+        self._most_kept = most_kept
+        self._kept: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # what was kept before, for chunks that come back
+        self._known_pieces: dict[str, bytes] = {}
+
+    def _learn(self, chunk: str) -> bytes:
+        if (ids := self._older.get(chunk)) is None:
+            known, pieces = self._known_pieces, self._pieces(chunk)
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = array("i", self._transducer.encode(piece.encode())).tobytes()
+            ids = known[pieces[0]] if len(pieces) == 1 else b"".join(map(known.__getitem__, pieces))
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of the text, each match of the pattern on its own; ids of recurring chunks are kept."""
+        """The ids of the text, each match of the pattern on its own."""
         chunks, kept = self._chunks(text), self._kept
         for chunk in set(chunks).difference(kept):
-            kept[chunk] = array("i", [x for piece in self._pieces(chunk) for x in self._transducer.encode(piece.encode())]).tobytes()
+            kept[chunk] = self._learn(chunk)
         ids = b"".join(map(kept.__getitem__, chunks))
         if len(kept) > self._most_kept:
-            kept.clear()
+            self._kept, self._older = {}, kept
+        if len(self._known_pieces) > 2 * self._most_kept:
+            self._known_pieces = {}
         return np.frombuffer(ids, np.int32)
 
-    def decode(self, ids: list[int], step: int = 4096) -> Iterator[str]:
-        """The text of ``ids``, piece by piece; a character cut by a step waits for its other bytes."""
-        reader = codecs.getincrementaldecoder("utf-8")("replace")
-        for start in range(0, len(ids), step):
-            yield reader.decode(b"".join(map(self.tokens.__getitem__, ids[start : start + step])))
-        yield reader.decode(b"", final=True)
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
-@lru_cache(maxsize=2)
+
+def decode(ids: list[int], tokens: dict[int, bytes], step: int = 4096) -> Iterator[str]:
+    """The text of ``ids``, piece by piece; a character cut by a step waits for its other bytes."""
+    reader = codecs.getincrementaldecoder("utf-8")("replace")
+    for start in range(0, len(ids), step):
+        yield reader.decode(b"".join(map(tokens.__getitem__, ids[start : start + step])))
+    yield reader.decode(b"", final=True)
+
+
+@lru_cache(maxsize=1)
 def byte_pairs(path: str, pattern: str) -> BytePairs:
     return BytePairs(path, pattern)
 
 
 def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT) -> DataFrame:
-    """``doc_id, ids`` (array of int) for the whole text of every row; null texts are empty.  Repeated rows get a row each."""
+    """``doc_id, ids`` (array of int) for the whole text of every row.
+
+    Null texts are empty, repeated rows get a row each, other columns are ignored
+    and an empty table gives no rows.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_pairs(ranks_path, pattern)
@@ -178,13 +201,13 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = SPLIT) ->
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids array<int>")
 
 
-def decode_ids(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id, ids, text`` for every row of ``doc_id, ids``; bytes that are no UTF-8 become U+FFFD."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(ranks_path, pattern)
+    def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
         for batch in batches:
-            texts = ["".join(coder.decode(ids.values.to_pylist() if ids.is_valid else [])) for ids in batch.column("ids")]
+            texts = ["".join(decode(ids.values.to_pylist() if ids.is_valid else [], tokens)) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(decode_rows, "doc_id long, ids array<int>, text string")

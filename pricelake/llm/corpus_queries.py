@@ -20,7 +20,7 @@ from pricelake.llm.quality import judge_quality
 from pricelake.llm.repeats import find_repeats, without_repeats
 from pricelake.llm.resampling import resample
 from pricelake.llm.simhash import near_duplicate_groups
-from pricelake.llm.staging import new_folder
+from pricelake.llm.staging import new_folder, stage
 from pricelake.llm.token_store import read_token_store, write_token_store
 from pricelake.llm.vector_search import top_inner_products
 from pricelake.llm.warc import read_archive, write_archive
@@ -73,9 +73,10 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
-    """Encode all documents by byte-level BPE, decode the ids, and tell what came out."""
+    """Encode all documents by byte-level BPE, decode the written ids, and tell what came out."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), ranks), ranks)
+    encoded = stage(encode_texts(spark.read.parquet(f"{tables}/documents.parquet"), ranks), new_folder(spark, "byte-pairs"), "ids")
+    decoded = decode_ids(encoded, ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

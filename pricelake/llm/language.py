@@ -117,9 +117,10 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(lang, ngram_counts(text)) for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True)]
-        found = [(lang, *x) for lang, x in found if x]
-        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()), *(pa.array([x[i].astype("<i4").tobytes() for x in found], pa.binary()) for i in (1, 2))], names=["lang", "features", "counts"])
+        found = [(*row, ngram_counts(text)) for *row, text in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "lang", "text")), strict=True)]
+        found = [(*row, *x) for *row, x in found if x]
+        columns = [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.string())]
+        yield pa.RecordBatch.from_arrays([*columns, *(pa.array([x[i].astype("<i4").tobytes() for x in found], pa.binary()) for i in (2, 3))], names=["doc_id", "lang", "features", "counts"])
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
@@ -147,9 +148,10 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> Languag
         return model
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*(F.lit(x) for lang, n in totals for x in (lang, min(1.0, per_language / n))))
-    sample = usable.where(place < share[F.col("lang")]).select("lang", "text").mapInArrow(_sparse_rows, "lang string, features binary, counts binary")
+    sample = usable.where(place < share[F.col("lang")]).select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(_sparse_rows, "doc_id long, lang string, features binary, counts binary")
     rows = []
-    for lang, features, counts in sample.limit(2 * per_language * len(languages)).collect():
+    # In the order of ids, so that the model does not depend on how the rows are partitioned.
+    for _, lang, features, counts in sorted(map(tuple, sample.limit(2 * per_language * len(languages)).collect())):
         features = np.frombuffer(features, "<i4")
         rows.append((features, model.vector(features, np.frombuffer(counts, "<i4")), languages.index(lang)))
     rows = [rows[i] for i in np.random.default_rng(7).permutation(len(rows))]
@@ -170,6 +172,23 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
+def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` has a language that ``model`` can tell, all columns kept.
+
+    Texts that are null or have no letter go.  Rows pass through in small
+    batches, so that only a few whole rows wait for their verdict.
+    """
+    schema = documents.schema
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 1000):
+                batch = whole.slice(start, 1000)
+                yield batch.filter(pa.array([model.predict(text.as_py())[0] != UNDETERMINED for text in batch.column("text")], pa.bool_()))
+
+    return documents.mapInArrow(keep, schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, by checksum of the id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -55,7 +55,9 @@ def near_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be even, so that both sides go half the way")
     masks = [sum(1 << bit for bit in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(64), n)]
     signed = F.array([F.lit(mask - (mask >> 63 << 64)) for mask in masks])
-    variants = fingerprints.select(F.col("fingerprint").alias("node"), F.explode(F.transform(signed, lambda mask: F.col("fingerprint").bitwiseXOR(mask))).alias("variant"))
+    # Fingerprints weigh little and each makes many rows: spread them by number, not by size.
+    spread = fingerprints.repartition(4 * fingerprints.sparkSession.sparkContext.defaultParallelism, "fingerprint")
+    variants = spread.select(F.col("fingerprint").alias("node"), F.explode(F.transform(signed, lambda mask: F.col("fingerprint").bitwiseXOR(mask))).alias("variant"))
     shared = variants.groupBy("variant").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
     pairs = shared.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("other")).where("node != other").distinct()
     return pairs.where(F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_bits)

@@ -22,6 +22,9 @@ SPACED_CHUNKS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 #: The same for tokenizers that drop white space.
 WORD_CHUNKS = r"[^\t-\r ]+"
 
+#: Texts that are encoded together: their new chunks go to the tokenizer in one call.
+GROUP = 1000
+
 TOKENS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
@@ -57,7 +60,7 @@ class ChunkTokenizer:
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         texts = iter(texts)
-        while some := [self._chunks(text) for text in islice(texts, 128)]:
+        while some := [self._chunks(text) for text in islice(texts, GROUP)]:
             self._learn(set().union(*some))
             for chunks in some:
                 yield b"".join(map(self._kept.__getitem__, chunks))
@@ -82,7 +85,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, chunks: str, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, before = chunk_tokenizer(tokenizer_path, chunks, short), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(start, GROUP) for whole in batches for start in range(0, len(whole), GROUP)):
             ids = [ids + end for ids in tokenizer.encode(text.as_py() or "" for text in batch.column("text"))]
             counts = [len(x) // size for x in ids]
             *starts, before = accumulate(counts, initial=before)

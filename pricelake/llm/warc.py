@@ -184,4 +184,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     the read.
     """
     files = spark.read.schema(MANIFEST).parquet(f"{folder.rstrip('/')}/manifest").select("file")
-    return files.repartition("file").mapInArrow(_read_shards(folder), RECORDS)
+    # An explicit number of partitions is kept, however little the file names weigh.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(_read_shards(folder), RECORDS)

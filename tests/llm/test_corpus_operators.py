@@ -123,6 +123,10 @@ def test_languages_are_told_on_held_out_texts(spark):
     assert len(held_out) > 50 and sum(a == b for a, b in held_out) >= 0.98 * len(held_out)
     assert all(0 <= row.score <= 1 for row in found.values())
     assert {found[1000].lang_pred, found[1001].lang_pred} == {"und"} and found[1002].lang_pred == "aa"
+    again = {row.doc_id: row for row in language.identify_languages(table.repartition(7, "text")).collect()}
+    assert again == found
+    kept = language.with_known_language(table, language.fit_language_model(table)).collect()
+    assert len(kept) == len(rows) + 2 and {row.score for row in kept} == {"clash"}
     nothing = language.identify_languages(table.withColumn("lang", F.lit(None).cast("string"))).collect()
     assert {row.lang_pred for row in nothing} == {"und"}
     assert language.identify_languages(table.limit(0)).count() == 0
@@ -216,15 +220,16 @@ def test_byte_pairs_equal_tiktoken(spark):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
     made = ["".join(rng.choices("aaabcdeinrst éß\n漢字かな مرحبا😀'1", k=60)) for _ in range(300)]
-    coder = byte_pairs.BytePairs(path, byte_pairs.SPLIT, most_kept=100)
+    coder, tokens = byte_pairs.BytePairs(path, byte_pairs.SPLIT, most_kept=100), {rank: token for token, rank in ranks.items()}
     for text in made:
         assert coder.encode(text).tolist() == library.encode_ordinary(text), text
-        assert "".join(coder.decode(library.encode_ordinary(text), step=1)) == text
+        assert "".join(byte_pairs.decode(library.encode_ordinary(text), tokens, step=1)) == text
     rows = byte_pairs.decode_ids(byte_pairs.encode_texts(documents(spark, ODD_TEXTS), path), path).collect()
     assert len(rows) == len(ODD_TEXTS) + 1
     for row in rows:
         text = ODD_TEXTS[3 if row.doc_id is None else row.doc_id] or ""
         assert row.text == text and row.ids == library.encode_ordinary(text)
+    assert byte_pairs.decode_ids(byte_pairs.encode_texts(documents(spark, ODD_TEXTS).limit(0), path), path).count() == 0
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -232,7 +237,9 @@ def test_archive_round_trip(spark, tmp_path):
     rows = [(i, f"http://a.example/ü?{i}\r\nX: 1" if i % 2 else None, body, "clash") for i, body in enumerate(bodies)]
     pages = spark.createDataFrame([*rows, rows[5], (None, "u", "a\r\n\r\nb", "")], "page_id long, url string, html string, refers_to string")
     write_archive(pages, str(tmp_path / "warc"), roll_bytes=700)
-    found = read_archive(spark, str(tmp_path / "warc")).collect()
+    records = read_archive(spark, str(tmp_path / "warc"))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    found = records.collect()
     assert len(found) == len(bodies) + 2
     kept = {(body or ""): i for i, body in enumerate(bodies)}
     for row in found:
