@@ -23,7 +23,7 @@ SPACED_CHUNKS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 WORD_CHUNKS = r"[^\t-\r ]+"
 
 #: Texts that are encoded together: their new chunks go to the tokenizer in one call.
-GROUP = 1000
+GROUP = 300
 
 TOKENS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
@@ -36,7 +36,7 @@ class ChunkTokenizer:
     ordinary text.
     """
 
-    def __init__(self, path: str, chunks: str, short: bool = False, most_kept: int = 350_000):
+    def __init__(self, path: str, chunks: str, short: bool = False, most_kept: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
@@ -58,6 +58,10 @@ class ChunkTokenizer:
         for chunk, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
             self._kept[chunk] = array(self._type, found.ids).tobytes()
 
+    def forget(self) -> None:
+        """Give the memory of all kept ids back."""
+        self._kept, self._older = {}, {}
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         texts = iter(texts)
         while some := [self._chunks(text) for text in islice(texts, GROUP)]:
@@ -68,7 +72,7 @@ class ChunkTokenizer:
 
 @lru_cache(maxsize=2)
 def chunk_tokenizer(path: str, chunks: str, short: bool) -> ChunkTokenizer:
-    """One per worker process, so that later tasks find the chunks of earlier ones."""
+    """One per worker process, as loading takes a while."""
     return ChunkTokenizer(path, chunks, short)
 
 
@@ -90,6 +94,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, chunks: str, end_id: int
             counts = [len(x) // size for x in ids]
             *starts, before = accumulate(counts, initial=before)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())], schema=TOKENS)
+        tokenizer.forget()  # the process may wait for other work next
 
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return source.mapInArrow(encode, "doc_id long, part int, before long, n_tokens long, ids binary")
