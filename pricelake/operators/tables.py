@@ -119,6 +119,18 @@ def scan_table(spark: SparkSession, table: str, columns: tuple[str, ...]) -> Dat
     return spark.table(table).where(F.col(BATCH) <= last_appended_batch(spark, table)).select(*columns, "date")
 
 
+def scan_newest(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """As :func:`scan_table`, but a batch replaces the asset-days that it holds instead of adding to them."""
+    finish_replacement(spark, table)
+    last = last_appended_batch(spark, table)
+    if last == REBUILT:
+        return scan_table(spark, table, columns)
+    shown = spark.table(table).where(F.col(BATCH) <= last)
+    newest = shown.where(F.col(BATCH) > REBUILT).groupBy(*PARTITION_COLUMNS).agg(F.max(BATCH).alias("newest"))
+    current = shown.join(newest, list(PARTITION_COLUMNS), "left").where(F.col(BATCH) == F.coalesce("newest", F.lit(REBUILT)))
+    return current.select(*columns, "date")
+
+
 def lookup(view: DataFrame, asset: str | None, day, columns: tuple[str, ...]) -> DataFrame:
     """Rows of one asset on one calendar day, compared as values, never as SQL text.
 

@@ -19,7 +19,7 @@ from pricelake.operators.parse import CANDLE_COLUMNS, TICK_COLUMNS, parse, with_
 from pricelake.operators.rollup import candles_from_ticks
 from pricelake.operators.series import diff_frame
 from pricelake.operators.split import Split, chronological_split
-from pricelake.operators.tables import ensure_database, lookup, scan_table, write_partitioned_table
+from pricelake.operators.tables import ensure_database, lookup, scan_newest, scan_table, write_partitioned_table
 from pricelake.sources.csv_files import import_raw
 from pricelake.sources.raw_zone import read_raw_zone
 from pricelake.sources.vendor import CANDLES, TICKS, VendorLayout
@@ -64,9 +64,13 @@ def build_candles_from_ticks(spark: SparkSession, lake: Lake) -> DataFrame:
     Assets delivered only as ticks can then be looked up and modelled as well.
     The table is replaced as a whole and returned.
     """
-    table = lake.table(TICK_CANDLES)
-    write_partitioned_table(candles_from_ticks(view(spark, lake, TICKS)), table, lake.view_dir(TICK_CANDLES))
-    return scan_table(spark, table, CANDLE_COLUMNS)
+    write_partitioned_table(candles_from_ticks(view(spark, lake, TICKS)), lake.table(TICK_CANDLES), lake.view_dir(TICK_CANDLES))
+    return tick_candles(spark, lake)
+
+
+def tick_candles(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The candles built from ticks, with every correction made since."""
+    return scan_newest(spark, lake.table(TICK_CANDLES), CANDLE_COLUMNS)
 
 
 def mart_candles(spark: SparkSession, lake: Lake, asset: str | None, day: dt.date) -> DataFrame:

@@ -35,7 +35,7 @@ def multiset(rows):
 
 def run_sql(folder: Path, sql: str):
     con = duckdb.connect()
-    for table in ("tick_rows", "candle_rows", "tick_feed", "candle_feed"):
+    for table in ("tick_rows", "candle_rows", "tick_feed", "candle_feed", "rolling_ticks"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder / (table + '.parquet')}')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
