@@ -12,6 +12,7 @@ from pricelake.lake import Lake
 from pricelake.operators import tables
 from pricelake.plans import batch
 from pricelake.plans.serving import serve_prices
+from pricelake.sources import fs
 from pricelake.sources.csv_files import import_raw, read_lake_csv
 from pricelake.sources.raw_zone import compact_raw_archive, read_archive, read_raw_zone, replaced_folders
 from pricelake.sources.vendor import CANDLES, TICKS
@@ -284,3 +285,15 @@ def test_replayed_batches_add_nothing(spark, workdir, lake):
     append(raw, 0)
     append(raw.limit(2), 1)
     assert batch.view(spark, lake, TICKS).count() == base + len(TICK_LINES) + 2
+
+
+def test_many_small_files_are_looked_up_by_a_few_tasks(spark, tmp_path):
+    few = 4 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(fs.LISTING_TASKS)
+    try:
+        for found, left in ((10_000, few), (3, 3)):
+            spark.conf.set(fs.LISTING_TASKS, found)
+            vendor_csv_stream(spark, str(tmp_path), TICKS)
+            assert int(spark.conf.get(fs.LISTING_TASKS)) == left
+    finally:
+        spark.conf.set(fs.LISTING_TASKS, before)
