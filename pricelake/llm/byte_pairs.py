@@ -207,7 +207,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
         for batch in batches:
-            texts = ["".join(decode(ids.values.to_pylist() if ids.is_valid else [], tokens)) for ids in batch.column("ids")]
+            texts = ["".join(decode(ids.values.to_numpy().tolist() if ids.is_valid else [], tokens)) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode_rows, "doc_id long, ids array<int>, text string")

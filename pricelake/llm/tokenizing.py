@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: ASCII punctuation but for the apostrophe, which may belong to a word.
+PUNCTUATION = r"!-&(-/:-@\[-`{-~"
 #: Parts of a text that a tokenizer encodes alike alone and in the text: a word
-#: with the space before it, or white space up to such a word.
-SPACED_CHUNKS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
+#: with the space before it, or white space up to such a word.  Letters stand apart
+#: from punctuation after them, so that a word is the same chunk before any.
+SPACED_CHUNKS = rf" ?[{LETTERS}]+(?![^{PUNCTUATION}{SPACE}])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 #: The same for tokenizers that drop white space.
-WORD_CHUNKS = r"[^\t-\r ]+"
+WORD_CHUNKS = rf"[{LETTERS}]+(?![^{PUNCTUATION}\t-\r ])|[^\t-\r ]+"
 
 #: Texts that are encoded together: their new chunks go to the tokenizer in one call.
 GROUP = 300

@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -164,6 +165,18 @@ def test_chunks_have_the_ids_of_the_whole_text(name, chunks):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_word_is_the_same_chunk_before_any_punctuation():
+    assert re.findall(SPACED_CHUNKS, " maison, maison. l'été") == [" maison", ",", " maison", ".", " l'été"]
+    assert re.findall(WORD_CHUNKS, "maison, maison. l'été") == ["maison", ",", "maison", ".", "l'été"]
+
+
+def test_decoding_keeps_rows_without_ids(spark):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rows = spark.createDataFrame([(1, [70, 71]), (2, []), (3, None)], "doc_id long, ids array<int>")
+    tokens = {rank: token for token, rank in byte_pairs.read_ranks(path).items()}
+    assert [row.text for row in byte_pairs.decode_ids(rows, path).sort("doc_id").collect()] == [(tokens[70] + tokens[71]).decode(), "", ""]
+
+
 def test_token_store_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, *some_prose(4)]
     write_token_store(documents(spark, texts), tokenizer_file("byte_bpe_50k.json"), str(tmp_path / "store"))
