@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -28,10 +28,18 @@ WORD_CHUNKS = rf"[{LETTERS}]+(?![^{PUNCTUATION}\t-\r ])|[^\t-\r ]+"
 
 #: Texts that are encoded together: their new chunks go to the tokenizer in one call.
 GROUP = 300
+#: New chunks that make up one input of the tokenizer, as each input has a cost of its own.
+JOINED = 64
 
 TOKENS = pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
+def _load(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class ChunkTokenizer:
     """A ``tokenizers`` file whose ids are kept per chunk of text, as most words recur.
 
@@ -42,8 +50,11 @@ class ChunkTokenizer:
 
     def __init__(self, path: str, chunks: str, short: bool = False, most_kept: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer, self._joining = _load(path), _load(path)
+        # A token of its own keeps joined chunks apart; those that hold a line break are encoded alone.
+        self._joining.no_truncation()
+        self._joining.add_tokens([AddedToken("\n", normalized=False)])
+        self._border = self._joining.token_to_id("\n")
         self._chunks = re.compile(chunks).findall
         self._type = "H" if short else "I"
         self._most_kept = most_kept
@@ -53,14 +64,21 @@ class ChunkTokenizer:
     def _learn(self, chunks: set[str]) -> None:
         if len(self._kept) > self._most_kept:
             self._kept, self._older = {}, self._kept
-        unknown = []
+        alone, unknown = [], []
         for chunk in chunks.difference(self._kept):
             if (ids := self._older.get(chunk)) is None:
-                unknown.append(chunk)
+                (alone if "\n" in chunk else unknown).append(chunk)
             else:
                 self._kept[chunk] = ids
-        for chunk, found in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+        for chunk, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self._kept[chunk] = array(self._type, found.ids).tobytes()
+        groups = [unknown[start : start + JOINED] for start in range(0, len(unknown), JOINED)]
+        for group, found in zip(groups, self._joining.encode_batch_fast(["\n".join(group) for group in groups], add_special_tokens=False), strict=True):
+            ids, start = [*found.ids, self._border], 0
+            for chunk in group:
+                end = ids.index(self._border, start)
+                self._kept[chunk] = array(self._type, ids[start:end]).tobytes()
+                start = end + 1
 
     def forget(self) -> None:
         """Give the memory of all kept ids back."""

@@ -165,6 +165,21 @@ def test_chunks_have_the_ids_of_the_whole_text(name, chunks):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name, chunks", [("byte_bpe_50k.json", SPACED_CHUNKS), ("word_bpe_49k.json", WORD_CHUNKS)])
+def test_a_word_is_encoded_once_before_any_punctuation(name, chunks):
+    inputs, mine = [], ChunkTokenizer(tokenizer_file(name), chunks)
+    joining = mine._joining
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            inputs.extend(texts)
+            return joining.encode_batch_fast(texts, **options)
+
+    mine._joining = Counting()
+    list(mine.encode(["a maison, maison. maison! maison;) maison"]))
+    assert len(inputs) == 1 and inputs[0].count("maison") == 1
+
+
 def test_a_word_is_the_same_chunk_before_any_punctuation():
     assert re.findall(SPACED_CHUNKS, " maison, maison. l'été") == [" maison", ",", " maison", ".", " l'été"]
     assert re.findall(WORD_CHUNKS, "maison, maison. l'été") == ["maison", ",", "maison", ".", "l'été"]
