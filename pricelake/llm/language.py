@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from pricelake.llm.workers import releasing_memory
+
 FEATURE_BITS = 15
 UNDETERMINED = "und"
 
@@ -135,7 +137,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> Languag
     totals = sorted(tuple(row) for row in usable.groupBy("lang").count().collect())
     languages = [lang for lang, _ in totals]
     having = np.zeros(1 << FEATURE_BITS)
-    frequencies = labelled.select("text").mapInArrow(_count_documents, "feature long, n long").groupBy("feature").agg(F.sum("n"))
+    frequencies = labelled.select("text").mapInArrow(releasing_memory(_count_documents), "feature long, n long").groupBy("feature").agg(F.sum("n"))
     documents = 0
     for feature, n in frequencies.collect():  # one row per hashed feature
         if feature < 0:
@@ -186,7 +188,7 @@ def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame
                 batch = whole.slice(start, 1000)
                 yield batch.filter(pa.array([model.predict(text.as_py())[0] != UNDETERMINED for text in batch.column("text")], pa.bool_()))
 
-    return documents.mapInArrow(keep, schema)
+    return documents.mapInArrow(releasing_memory(keep), schema)
 
 
 def is_held_out(doc_id: Column) -> Column:

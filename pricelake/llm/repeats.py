@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from xxhash import xxh3_64_intdigest
 
 from pricelake.llm.staging import discard, new_folder, stage
+from pricelake.llm.workers import releasing_memory
 
 LEVELS = 3
 FLUSH_ROWS = 1_000_000
@@ -236,10 +237,10 @@ def find_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     )
     source = rows.select("id", "version", "text")
     folder = new_folder(documents.sparkSession, "repeats")
-    named = stage(source.mapInArrow(_name_documents(window), PARTS), folder, "named")
+    named = stage(source.mapInArrow(releasing_memory(_name_documents(window)), PARTS), folder, "named")
     settled = stage(_compare(named).unionByName(named.where(F.col("state") < UNSURE).select("id", "version", "start", "windows", "state")), folder, "settled")
     discard(documents.sparkSession, folder, "named")
-    checked = source.join(_by_document(settled, CHECK), ["id", "version"]).mapInArrow(_hash_windows(window), PARTS)
+    checked = source.join(_by_document(settled, CHECK), ["id", "version"]).mapInArrow(releasing_memory(_hash_windows(window)), PARTS)
     checked = stage(checked, folder, "checked")
     repeats = settled.unionByName(checked.select(settled.columns)).unionByName(_compare(checked))
     return rows.join(_by_document(repeats, REPEAT).withColumnRenamed("stretches", "repeats"), ["id", "version"], "left").drop("id", "version")

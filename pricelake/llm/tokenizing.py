@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
+from pricelake.llm.workers import releasing_memory
+
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: ASCII punctuation but for the apostrophe, which may belong to a word.
@@ -119,7 +121,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, chunks: str, end_id: int
         tokenizer.forget()  # the process may wait for other work next
 
     source = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(encode, "doc_id long, part int, before long, n_tokens long, ids binary")
+    return source.mapInArrow(releasing_memory(encode), "doc_id long, part int, before long, n_tokens long, ids binary")
 
 
 def with_global_start(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from pricelake.llm.tokenizing import SPACED_CHUNKS, WORD_CHUNKS, ChunkTokenizer
 from pricelake.llm.transcripts import transcript_digests
 from pricelake.llm.vector_search import top_inner_products
 from pricelake.llm.warc import read_archive, write_archive
+from pricelake.llm.workers import releasing_memory
 
 DOCUMENTS = "doc_id long, text string, lang string, n_words string, id string"
 ODD_TEXTS = [None, "", " \n\t ", "a", "été  x  \n\n y", "<|endoftext|> <|startoftext|>", "😀 \x1c\x85 é", "go " * 700, "x" * 3000, "1234567 !!! a'b don't", "  a   b\r\n  c ", "<s>"]
@@ -308,3 +310,17 @@ def test_transcripts_fold_their_events(spark):
     assert (found[1].loss_chars, found[1].loss_sha256) == (13, sha("good </s>twin"))
     assert found[2].turns_sha256 == sha("system\ny\n") and found[2].loss_chars == 0
     assert transcript_digests(log.limit(0)).count() == 0
+
+
+def test_a_finished_task_leaves_no_unused_memory():
+    held = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+
+    def step(batches):
+        # Small blocks between ones that stay: the C library keeps those that are freed, as they are not at the end.
+        blocks = [bytes(2000) for _ in range(100_000)]
+        kept.extend(blocks[::1000])
+        yield from batches
+
+    kept, before = [], held()
+    assert list(releasing_memory(step)(iter([1, 2]))) == [1, 2]
+    assert held() - before < 50_000_000
