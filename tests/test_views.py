@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from conftest import CANDLE_HEADER, CANDLE_LINES, TICK_HEADER, TICK_LINES, write_csv
 from pricelake.operators.parse import parse_ticks, with_trade_date
@@ -47,6 +48,17 @@ def test_codes_round_trip_through_partitions(spark, lake):
     assert dict(view.dtypes)["assetCode"] == "string" and dict(view.dtypes)["date"] == "date"
 
 
+def test_a_partition_is_one_file(spark, lake):
+    codes = ["A%B", "a=b/c", "x{y}^[z]", "tab\tin it", "", None]  # made up to need escapes in folder names
+    lines = [(code, "0", "20250203", f"09{i // 60 % 60:02d}{i % 60:02d}", str(i), "1") for i in range(3000) for code in codes]
+    raw = spark.createDataFrame(lines * 2, TICKS.raw_schema)
+    view = batch.write_view(spark, lake, TICKS, with_trade_date(parse_ticks(raw)))
+    sizes = {row.assetCode: (row["count"], row.total) for row in view.groupBy("assetCode").agg(F.count("*").alias("count"), F.sum("price").alias("total")).collect()}
+    assert sizes == {code: (6000 * (1 + (code is None)), 2.0 * sum(range(3000)) * (1 + (code is None))) for code in codes if code != ""}
+    files = [name for folder, _, names in os.walk(os.path.join(lake.view_dir("ticks"), "a", "appendedBatch=-1")) for name in names]
+    assert len(files) == 5  # an empty code is stored as none
+
+
 def dated(spark, code, day):
     raw = spark.createDataFrame([(code, "0", day, "090000", "1", "1")], TICKS.raw_schema)
     return with_trade_date(parse_ticks(raw))
